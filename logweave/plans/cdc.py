@@ -176,7 +176,8 @@ def join_config_table(spark: SparkSession, root: str) -> DataFrame:
     records = with_lookup_key(data_records(_changes(spark, root))).where(
         F.col("record_value").isNotNull() & F.col("complete")
     )
-    table = broadcast_if_small(table_final_state(_configs(spark, root), list(fields.key), fields.config))
+    final = table_final_state(_configs(spark, root), list(fields.key), fields.config)
+    table = broadcast_if_small(final.select(*fields.key, fields.config))
     cond = (
         (records["lookup_db"] == table["config_db"])
         & (records["lookup_schema"] == table["config_schema"])
