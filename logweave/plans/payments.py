@@ -89,18 +89,21 @@ def map_values(spark: SparkSession, root: str) -> DataFrame:
     return p.select(*POS, "record_key", enriched_shape().alias("value"))
 
 
-# Branches of the payment splitter, in order; the first that holds wins.
-BRANCHES = [
-    ("tx.anonymous", F.col("user_id").isNull() | (F.col("user_id") == F.lit(""))),
-    ("tx.hot_store", F.col("store_id") == F.lit(1)),
-]
 DEFAULT_BRANCH = "tx.main"
 
 
+def payment_branches():
+    """Branches of the payment splitter, in order; the first that holds wins."""
+    return [
+        ("tx.anonymous", F.col("user_id").isNull() | (F.col("user_id") == F.lit(""))),
+        ("tx.hot_store", F.col("store_id") == F.lit(1)),
+    ]
+
+
 def branch_topic(branches=None, default: str = DEFAULT_BRANCH):
     """Topic of the first branch whose condition holds, else the default."""
     expr = None
-    for topic, cond in branches or BRANCHES:
+    for topic, cond in branches or payment_branches():
         expr = F.when(cond, F.lit(topic)) if expr is None else expr.when(cond, F.lit(topic))
     return expr.otherwise(F.lit(default))
 
