@@ -56,3 +56,32 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Stateful stream processors run in Python workers; the package is zipped
+    into the checkpoint root and added to the application's Python path.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    target = f"{run_dir(spark, 'python')}/logweave.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg.rglob("*.py"):
+            zf.write(f, f"logweave/{f.relative_to(pkg)}")
+    sc.addPyFile(target)
+    # Runners of stateful stream processors take their path from the
+    # function environment rather than from added files.
+    current = sc.environment.get("PYTHONPATH", "")
+    sc.environment["PYTHONPATH"] = target + (os.pathsep + current if current else "")
+    _SHIPPED.add(app)
