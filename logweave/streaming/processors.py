@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 _EPOCH = pd.Timestamp(0, tz="UTC")
 _US = pd.Timedelta(1, "us")
-DAY_MS = 24 * 3600 * 1000
 
 
 def to_micros(series: pd.Series) -> pd.Series:
@@ -106,43 +106,41 @@ class PassengerLists(StatefulProcessor):
     """Per flight: append arriving passengers to the flight's list; emit each arriving flight with the list.
 
     Rows of a micro-batch are ordered by (ingest_ts, passengers first,
-    partition_id, log_offset). Positions already applied are remembered per
-    flight, so re-read deliveries change nothing.
+    partition_id, log_offset). Re-read deliveries are removed upstream, so the
+    state is only the list; it is read once and appended once per batch.
     """
 
     PASSENGER = "passenger_id STRING, name STRING, sit_code STRING, flight_id STRING, flight_date_us LONG"
+    FIELDS = ["passenger_id", "name", "sit_code", "flight_id", "flight_date"]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.passengers = handle.getListState("passengers", self.PASSENGER)
-        self.seen = handle.getMapState("seen", "side INT, partition_id INT, log_offset LONG", "flag INT")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _frame(rows)
         if df.empty:
             return
-        df = df.drop_duplicates(["side", "partition_id", "log_offset"])
         df = df.assign(_t=to_micros(df["ingest_ts"])).sort_values(["_t", "side", "partition_id", "log_offset"])
         current = [tuple(p) for p in self.passengers.get()] if self.passengers.exists() else []
-        added = []
+        is_pass = (df["side"] == 0).to_numpy()
+        new = df[is_pass]
+        added = list(zip(new["passenger_id"], new["name"], new["sit_code"], new["p_flight_id"],
+                         to_micros(new["p_flight_date"]).tolist())) if len(new) else []
+        # Passengers in the list when each row arrives: those held before the
+        # batch plus those of this batch that came earlier.
+        held = len(current) + is_pass.cumsum()
+        every = [
+            {"passenger_id": a, "name": b, "sit_code": c, "flight_id": d,
+             "flight_date": pd.Timestamp(e, unit="us", tz="UTC")}
+            for a, b, c, d, e in current + added
+        ]
         out = []
-        for row in df.itertuples(index=False):
-            pos = (int(row.side), int(row.partition_id), int(row.log_offset))
-            if self.seen.containsKey(pos):
-                continue
-            self.seen.updateValue(pos, (1,))
-            if row.side == 0:
-                p = (row.passenger_id, row.name, row.sit_code, row.p_flight_id, int(to_micros(pd.Series([row.p_flight_date]))[0]))
-                current.append(p)
-                added.append(p)
-            elif current:
-                plist = [
-                    {"passenger_id": a, "name": b, "sit_code": c, "flight_id": d,
-                     "flight_date": pd.Timestamp(e, unit="us", tz="UTC")}
-                    for a, b, c, d, e in current
-                ]
-                out.append((row.partition_id, row.log_offset, key[0], key[1], row.origin, row.destination, plist, len(plist)))
+        for row, n in zip(df[~is_pass].itertuples(index=False), held[~is_pass]):
+            if n:
+                out.append((row.partition_id, row.log_offset, key[0], key[1], row.origin, row.destination,
+                            every[: int(n)], int(n)))
         if added:
-            self.passengers.appendList(added)
+            self.passengers.appendList([tuple(_py(x) for x in p) for p in added])
         if out:
             yield pd.DataFrame(out, columns=["partition_id", "log_offset", "flight_id", "flight_date", "origin",
                                              "destination", "passenger_list", "n_passengers"])
@@ -155,35 +153,32 @@ class LatestPaymentLookup(StatefulProcessor):
     """Per (kind, id): remember the latest payment's transaction id; assign it to arriving card or store records.
 
     Rows are ordered by (ingest_ts, side, partition_id, log_offset) with
-    payments on side 0. The map never expires; the set of applied positions
-    does after a day, which bounds it while still absorbing re-deliveries.
+    payments on side 0. The map never expires. Re-read deliveries are removed
+    upstream, so each key costs one state read and at most one write per batch.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.current = handle.getValueState("current", "tx LONG")
-        self.seen = handle.getMapState("seen", "side INT, partition_id INT, log_offset LONG", "flag INT", DAY_MS)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _frame(rows)
         if df.empty:
             return
-        df = df.drop_duplicates(["side", "partition_id", "log_offset"])
         df = df.assign(_t=to_micros(df["ingest_ts"])).sort_values(["_t", "side", "partition_id", "log_offset"])
-        tx = self.current.get()[0] if self.current.exists() else None
-        out = []
-        for row in df.itertuples(index=False):
-            pos = (int(row.side), int(row.partition_id), int(row.log_offset))
-            if self.seen.containsKey(pos):
-                continue
-            self.seen.updateValue(pos, (1,))
-            if row.side == 0:
-                tx = int(row.tx)
-            elif tx is not None:
-                out.append((key[0], int(row.side), row.partition_id, row.log_offset, row.event_ts, row.label, tx))
-        if tx is not None:
-            self.current.update((tx,))
-        if out:
-            yield pd.DataFrame(out, columns=["kind", "side", "partition_id", "log_offset", "event_ts", "label", "assigned_tx"])
+        held = self.current.get()[0] if self.current.exists() else None
+        is_pay = (df["side"] == 0).to_numpy()
+        tx = df["tx"].to_numpy(dtype="int64")
+        # Position of the latest payment at or before each row (-1: none in
+        # this batch, so the one held in state applies).
+        last = np.maximum.accumulate(np.where(is_pay, np.arange(len(df)), -1))
+        assigned = np.where(last >= 0, tx[np.maximum(last, 0)], -1 if held is None else int(held))
+        keep = ~is_pay & ((last >= 0) | (held is not None))
+        if is_pay.any():
+            self.current.update((int(tx[is_pay][-1]),))
+        if keep.any():
+            out = df[keep].assign(kind=key[0], assigned_tx=assigned[keep])
+            out["side"] = out["side"].astype("int32")
+            yield out[["kind", "side", "partition_id", "log_offset", "event_ts", "label", "assigned_tx"]]
 
     def close(self) -> None:
         pass
