@@ -149,6 +149,36 @@ def cdc_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def transaction_groups(records: DataFrame, configs: DataFrame, fields: ConfigFields = ConfigFields()) -> DataFrame:
+    """Per source transaction (last ``__tx_id`` header), how the shard filter treated its changes.
+
+    A transaction is split when the filter keeps some of its changes and not
+    the others, so a consumer of the shard sees part of a transaction. Only
+    counts are gathered per transaction, all of them partial aggregates, so a
+    transaction holding much of the log is combined map-side, not in one task.
+    """
+    judged = judge_records(records, configs, fields, as_of_arrival=True)
+    status = F.col("status")
+    rows = judged.select(
+        last_header(F.col("headers"), "__tx_id").alias("tx_id"),
+        last_header(F.col("headers"), "__source_table").alias("source_table"),
+        F.col("verdict.status").alias("status"),
+    ).where(F.col("tx_id").isNotNull())
+    groups = rows.groupBy("tx_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("source_table").alias("n_tables"),
+        F.count_if(status == F.lit(KEEP)).alias("n_kept"),
+        F.count_if(status == F.lit("drop")).alias("n_dropped"),
+        F.count_if(status == F.lit(QUARANTINE)).alias("n_quarantined"),
+    )
+    return groups.withColumn("is_split", (F.col("n_kept") > 0) & (F.col("n_kept") < F.col("n_records")))
+
+
+def cdc_transaction_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Source transactions of the change log with the shard filter's verdicts counted, split ones flagged."""
+    return transaction_groups(data_records(_changes(spark, root)), _configs(spark, root))
+
+
 # -------------------------------------------------------------- config table
 
 
