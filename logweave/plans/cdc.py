@@ -54,9 +54,19 @@ def _configs(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "filter_configs")
 
 
-def data_records(changes: DataFrame, pattern: str = CDC_TOPICS) -> DataFrame:
-    """Records of topics whose whole name matches ``pattern``, each log position once."""
-    return distinct_positions(changes.where(full_match(F.col("topic"), pattern)), POSITION)
+def data_records(changes: DataFrame, pattern: str = CDC_TOPICS, columns: list[str] | None = None) -> DataFrame:
+    """Records of topics whose whole name matches ``pattern``, each log position once.
+
+    With ``columns`` (besides the position), only those are kept, and the
+    copies are removed by a distinct over the projected row: re-read copies
+    are equal in every column, and a hash distinct needs no sort. Without
+    it, copies are removed by position, which lets later projections prune
+    the scan.
+    """
+    selected = changes.where(full_match(F.col("topic"), pattern))
+    if columns is None:
+        return distinct_positions(selected, POSITION)
+    return selected.select(*POSITION, *[c for c in columns if c not in POSITION]).distinct()
 
 
 # ---------------------------------------------------------------- shard filter
@@ -75,7 +85,7 @@ def shard_filter(
     ``record_value``, ``status`` (keep or quarantine) and ``reason``. Kept
     deletes are followed by a tombstone (emit_pos 1). Dropped records vanish.
     """
-    records = data_records(changes, pattern)
+    records = data_records(changes, pattern, ["record_key", "record_value", "headers", "ingest_ts"])
     judged = judge_records(records, configs, fields, as_of_arrival=True)
     judged = judged.where(F.col("verdict.status") != F.lit("drop")).select(
         *POSITION,
