@@ -33,7 +33,7 @@ def test_replay_re_emits_every_parked_record(spark):
 
 
 def _model(rows, interval_ms, clear):
-    """Sequential reference: one record at a time, as a single-threaded stream task sees them."""
+    """Sequential model: one record at a time, as a single-threaded stream task sees them."""
     st, buffer, out = None, {}, []
     for key, val, ms in rows:
         prev = st

@@ -36,7 +36,7 @@ def _run(spark, records, configs):
     return sorted(out.collect(), key=lambda r: (r.log_offset, r.emit_pos))
 
 
-def test_reference_case_keeps_nine_with_three_tombstones(spark):
+def test_mixed_change_log_keeps_nine_with_three_tombstones(spark):
     main = headers("online", "dbo", "TransactionMain")
     wrong = headers("online", "dbo", "ThisIsAWrongTable")
     recs = []
