@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from logweave.plans import cdc, flights, messages, payments
+from logweave.plans import cdc, flights, messages, payments, requests
 from logweave.sources.sinks import read_topics
 from logweave.streaming import stateful, topics
-from logweave.streaming.runner import stream_settings, topic_stream
+from logweave.streaming.runner import close_input, control_stream, stream_settings, topic_stream
 
 PARTS = 3
 
@@ -99,3 +99,34 @@ def test_shard_filter_judges_by_config_at_arrival_across_restart(spark, tmp_path
     assert _same(back, cdc.cdc_shard_filter_job(spark, root)) > 0
     quarantined = topics.read_shard_stream_output(spark, out, "quarantine")
     assert quarantined.count() == quarantined.select("topic", "partition_id", "log_offset").distinct().count()
+
+
+def test_request_reply_releases_dead_letters_after_restart_and_close(spark, tmp_path, root):
+    tables = {"requests": f"{root}/requests.parquet", "replies": f"{root}/replies.parquet"}
+    out, ckpt, control = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "control")
+
+    def start(s):
+        stateful.start_request_reply(s["requests"], s["replies"], out, ckpt, control=control_stream(spark, control))
+
+    _two_runs(spark, tmp_path, tables, tables["requests"], start)
+    close_input(spark, control)
+    start({t: topic_stream(spark, str(tmp_path / t), max_files_per_trigger=1) for t in tables})
+    back = read_topics(spark, out, requests.OUTCOME_SCHEMA).select(*requests.OUTCOME_COLUMNS)
+    assert _same(back, requests.request_reply_dlq_job(spark, root)) > 0
+
+
+def test_enrichment_keeps_payment_maps_across_restart(spark, tmp_path, root):
+    tables = {"card_transactions": f"{root}/card_transactions.parquet", "credit_cards": f"{root}/credit_cards.parquet",
+              "store_updates": f"{root}/store_updates.parquet"}
+    assigned, finance = str(tmp_path / "assigned"), str(tmp_path / "finance")
+    stream_settings(spark, rocksdb=True)
+
+    def start(s):
+        stateful.start_payment_lookups(s["card_transactions"], s["credit_cards"], s["store_updates"], assigned,
+                                       str(tmp_path / "ckpt-lookups"))
+        pays = topic_stream(spark, str(tmp_path / "card_transactions"))
+        stateful.start_enrichment_joins(pays, topic_stream(spark, assigned), finance, str(tmp_path / "ckpt-joins"))
+
+    _two_runs(spark, tmp_path, tables, tables["card_transactions"], start)
+    back = read_topics(spark, finance, payments.FINANCE_SCHEMA).select(*payments.ENRICHED)
+    assert _same(back, payments.transaction_enrichment_job(spark, root)) > 0
