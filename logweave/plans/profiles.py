@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.murmur import kafka_partition
@@ -10,7 +10,7 @@ from logweave.functions.time import floor_ms_between, window_start
 from logweave.operators.scan import offset_bucket, prefix_scan
 from logweave.operators.sketches import approx_quantiles, heavy_hitters
 from logweave.session import configure
-from logweave.sources.topics import distinct_positions, load_table
+from logweave.sources.topics import load_table
 
 POS = ["topic", "partition_id", "log_offset"]
 
@@ -20,8 +20,14 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "cdc_changes")
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_positions(_raw(spark, root), POS)
+def _records(spark: SparkSession, root: str, *columns: Column | str) -> DataFrame:
+    """Change records with only the given columns, each log position once.
+
+    Re-read copies are equal in every column, so a distinct over the
+    projected row removes them: a hash aggregation over just the columns the
+    job reads, with the payloads left unread.
+    """
+    return _raw(spark, root).select(*POS, *columns).distinct()
 
 
 def offset_gap_check(spark: SparkSession, root: str) -> DataFrame:
@@ -36,17 +42,18 @@ def offset_gap_check(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_volume_windows(spark: SparkSession, root: str, size_seconds: int = 600) -> DataFrame:
     """Records, distinct keys and tombstones per topic and 10-minute window of append time."""
-    r = _records(spark, root).withColumn("window_start", window_start(F.col("ingest_ts"), size_seconds))
+    r = _records(spark, root, "ingest_ts", "record_key", F.col("record_value").isNull().alias("is_tombstone"))
+    r = r.withColumn("window_start", window_start(F.col("ingest_ts"), size_seconds))
     return r.groupBy("topic", "window_start").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("record_key").alias("n_keys"),
-        F.count_if(F.col("record_value").isNull()).alias("n_tombstones"),
+        F.count_if(F.col("is_tombstone")).alias("n_tombstones"),
     )
 
 
 def lateness_profile(spark: SparkSession, root: str, size_seconds: int = 600, chunk: int = 1_000_000) -> DataFrame:
     """Per topic partition: records behind stream time, records in closed windows, and the largest lag behind."""
-    r = _records(spark, root)
+    r = _records(spark, root, "event_ts")
     scanned = prefix_scan(
         r, ["topic", "partition_id"], [F.col("log_offset")], offset_bucket("log_offset", chunk),
         F.unix_micros("event_ts"), "max", "_st", inclusive=False,
@@ -64,7 +71,7 @@ def lateness_profile(spark: SparkSession, root: str, size_seconds: int = 600, ch
 
 def key_skew_report(spark: SparkSession, root: str, top: int = 10, partitions: int = 3) -> DataFrame:
     """The ten keys with the most change records, their share and their target partition."""
-    r = _records(spark, root)
+    r = _records(spark, root, "record_key")
     total = r.select(F.count(F.lit(1))).scalar()
     counts = r.where(F.col("record_key").isNotNull()).groupBy("record_key").agg(F.count(F.lit(1)).alias("n_records"))
     ranked = counts.orderBy(F.col("n_records").desc(), F.col("record_key").asc()).limit(top)
@@ -89,7 +96,7 @@ def approx_distinct_keys(spark: SparkSession, root: str, rsd: float = 0.01) -> D
 
 def approx_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p90 and p99 of append lag per topic, with exact max and count."""
-    r = _records(spark, root).withColumn("lag_ms", floor_ms_between(F.col("ingest_ts"), F.col("event_ts")))
+    r = _records(spark, root, "ingest_ts", "event_ts").withColumn("lag_ms", floor_ms_between(F.col("ingest_ts"), F.col("event_ts")))
     q = r.groupBy("topic").agg(
         approx_quantiles(F.col("lag_ms"), [0.5, 0.9, 0.99], accuracy).alias("_q"),
         F.max("lag_ms").alias("max_lag_ms"),
