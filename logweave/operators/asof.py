@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.scan import MAX_BUCKET_ROWS, fitted_time_bucket, prefix_scan
+from logweave.operators.scan import prefix_scan, time_bucket
 
 
 def asof_lookup(
@@ -27,8 +27,7 @@ def asof_lookup(
     bucket_time_event: Column,
     bucket_time_table: Column,
     out: str = "asof",
-    bucket_seconds: int = 3600,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Add ``out`` to every event: ``table_value`` of the latest table row with the same key before it.
 
@@ -37,9 +36,10 @@ def asof_lookup(
     times must rise with that order (the arrival time itself). Events with no
     earlier table row get null; events with a null key never match.
     ``table_value`` should be a struct, so a table row whose value fields are
-    null still hides older rows. The running scan is split into time buckets
-    of at most ``bucket_seconds``, narrowed so that no (key, bucket) holds
-    more than ``max_bucket_rows`` rows.
+    null still hides older rows. The running scan is split into spans of
+    ``bucket_seconds`` of arrival time; one span of a hot key is what one
+    task sorts, so the default minute keeps a key with a tenth of a large
+    log in tasks of a few hundred megabytes.
     """
     if len(event_order) != len(table_order):
         raise ValueError("event and table orders must have the same length")
@@ -65,8 +65,7 @@ def asof_lookup(
     )
     keyed = ev.unionByName(tv).where(~_any_null(key_names))
     scanned = prefix_scan(
-        keyed, key_names, [F.col(n) for n in ord_names],
-        fitted_time_bucket(keyed, key_names, F.col("_at"), bucket_seconds, max_bucket_rows),
+        keyed, key_names, [F.col(n) for n in ord_names], time_bucket(F.col("_at"), bucket_seconds),
         F.col("_tv"), "last", "_asof",
     )
     matched = scanned.where(F.col("_is_event")).select("_event.*", F.col("_asof").alias(out))

@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 
 _HOW = ("max", "min", "sum", "last")
 
-# Most rows one task should sort in a time-bucketed scan: the rows of one
-# (key, bucket).
-MAX_BUCKET_ROWS = 2_000_000
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -113,22 +109,3 @@ def time_bucket(ts: Column | str, seconds: int) -> Column:
     """Bucket of a timestamp: epoch-aligned spans of ``seconds``."""
     return F.floor(F.unix_micros(_as_col(ts)) / F.lit(seconds * 1_000_000))
 
-
-def fitted_time_bucket(df: DataFrame, keys: Sequence[str], ts: Column | str, seconds: int,
-                       max_rows: int = MAX_BUCKET_ROWS) -> Column:
-    """A time bucket for a ``prefix_scan`` of ``df`` by ``keys``, sized to the data.
-
-    Buckets are ``seconds`` wide, or narrower when the fullest (key, bucket)
-    would hold more than ``max_rows`` rows, so a key with a large share of the
-    data is spread over as many tasks as it needs. The width does not change
-    the scan's result. The fullest bucket is found by one aggregation over
-    the key and time columns, run as a scalar subquery of the same plan;
-    streaming frames keep the given width.
-    """
-    width = F.lit(seconds * 1_000_000)
-    if not df.isStreaming:
-        probe = df.groupBy(*[F.col(k) for k in keys], time_bucket(ts, seconds).alias("_fb")).count()
-        peak = probe.agg(F.max("count")).scalar()
-        narrowed = F.greatest(F.lit(1), F.floor(F.lit(seconds * 1_000_000 * max_rows) / peak))
-        width = F.when(peak > F.lit(max_rows), narrowed).otherwise(width)
-    return F.floor(F.unix_micros(_as_col(ts)) / width)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.time import window_start
-from logweave.operators.scan import MAX_BUCKET_ROWS, fitted_time_bucket, offset_bucket, prefix_scan
+from logweave.operators.scan import offset_bucket, prefix_scan, time_bucket
 
 
 def with_window(df: DataFrame, ts: str, size_seconds: int) -> DataFrame:
@@ -52,17 +52,15 @@ def partition_clock_late(df: DataFrame, ts: str, size_seconds: int, grace_second
     return mark_late(df, ["partition_id"], [F.col("log_offset")], offset_bucket("log_offset", chunk), ts, size_seconds, grace_seconds)
 
 
-def global_clock_late(df: DataFrame, ts: str, size_seconds: int, grace_seconds: int = 0, bucket_seconds: int = 3600,
-                      max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+def global_clock_late(df: DataFrame, ts: str, size_seconds: int, grace_seconds: int = 0, bucket_seconds: int = 10) -> DataFrame:
     """``mark_late`` with one clock over all records in arrival order (ingest_ts, partition_id, log_offset).
 
-    The clock is split into spans of arrival time, narrowed until none holds
-    more than ``max_bucket_rows`` records, so no task sorts a whole hour of
-    all input.
+    The clock is split into spans of ``bucket_seconds`` of arrival time; a
+    span of all input is what one task sorts, hence the short default, and
+    the carry across spans is one small row per span.
     """
     order = [F.col("ingest_ts"), F.col("partition_id"), F.col("log_offset")]
-    bucket = fitted_time_bucket(df, [], "ingest_ts", bucket_seconds, max_bucket_rows)
-    return mark_late(df, [], order, bucket, ts, size_seconds, grace_seconds)
+    return mark_late(df, [], order, time_bucket("ingest_ts", bucket_seconds), ts, size_seconds, grace_seconds)
 
 
 def collect_windows(df: DataFrame, keys: Sequence[str], ts: str, value: str, order: Sequence[str]) -> DataFrame:

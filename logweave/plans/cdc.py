@@ -31,7 +31,7 @@ from logweave.operators.cdc import (
     judge_records,
     with_lookup_key,
 )
-from logweave.operators.scan import fitted_time_bucket, prefix_scan
+from logweave.operators.scan import prefix_scan, time_bucket
 from logweave.session import configure, run_dir
 from logweave.sources.global_table import table_as_of, table_final_state
 from logweave.sources.sinks import read_topics, write_topics
@@ -515,17 +515,17 @@ def cdc_latest_state_merge(spark: SparkSession, root: str) -> DataFrame:
     return table.select("topic", "record_key", "record_value", "event_ts", "ingest_ts")
 
 
-def cdc_version_history(spark: SparkSession, root: str, bucket_seconds: int = 3600) -> DataFrame:
+def cdc_version_history(spark: SparkSession, root: str, bucket_seconds: int = 60) -> DataFrame:
     """Each change of a source row as a version valid until the row's next change.
 
     The next change is found by a running minimum in reverse arrival order,
-    split by spans of arrival time (an hour, or less for a hot key) so that a
-    hot key is not sorted in one task.
+    split by minutes of arrival so that a hot key (a tenth of the log) is
+    sorted in many small tasks.
     """
     recs = data_records(_changes(spark, root)).where(F.col("record_key").isNotNull())
     rev = [-F.unix_micros("ingest_ts"), -F.col("partition_id"), -F.col("log_offset")]
     scanned = prefix_scan(
-        recs, ["topic", "record_key"], rev, -fitted_time_bucket(recs, ["topic", "record_key"], "ingest_ts", bucket_seconds),
+        recs, ["topic", "record_key"], rev, -time_bucket("ingest_ts", bucket_seconds),
         F.col("ingest_ts"), "min", "valid_to", inclusive=False,
     )
     return scanned.select(

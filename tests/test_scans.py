@@ -1,4 +1,4 @@
-"""Running scans split into time buckets give the brute-force result whatever the bucket width."""
+"""Running scans split into spans of arrival time give the brute-force result whatever the span."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _random_log(rng, n, hot_share=0.4):
     return rows
 
 
-def test_asof_lookup_matches_brute_force_with_narrow_buckets(spark):
+def test_asof_lookup_matches_brute_force_for_any_span(spark):
     rng = random.Random(11)
     rows = _random_log(rng, 300)
     events = [(k, i, at(ms)) for k, ms, side, i in rows if side == 1]
@@ -32,16 +32,16 @@ def test_asof_lookup_matches_brute_force_with_narrow_buckets(spark):
     for k, pos, ts in events:
         before = [(t_pos, v) for tk, t_pos, t_ts, v in table if tk == k and (t_ts, 0, t_pos) < (ts, 1, pos)]
         expected[pos] = max(before)[1] if before else None
-    for limit in (2_000_000, 3):
+    for width in (1, 60, 3600, 86400):
         out = asof_lookup(
             ev, tb, ["k"], ["k"], [F.col("ts"), F.lit(1), F.col("pos")], [F.col("ts"), F.lit(0), F.col("pos")],
-            F.struct("v"), F.col("ts"), F.col("ts"), out="hit", max_bucket_rows=limit,
+            F.struct("v"), F.col("ts"), F.col("ts"), out="hit", bucket_seconds=width,
         )
         got = {r.pos: (r.hit.v if r.hit else None) for r in out.collect()}
-        assert got == expected, limit
+        assert got == expected, width
 
 
-def test_global_clock_matches_brute_force_with_narrow_buckets(spark):
+def test_global_clock_matches_brute_force_for_any_span(spark):
     rng = random.Random(5)
     data, clock = [], 0
     for i in range(200):
@@ -54,6 +54,6 @@ def test_global_clock_matches_brute_force_with_narrow_buckets(spark):
         end = ev.replace(minute=ev.minute - ev.minute % 10, second=0, microsecond=0)
         expected[off] = st is not None and (end.timestamp() + 600) <= st.timestamp()
         st = ev if st is None else max(st, ev)
-    for limit in (2_000_000, 4):
-        out = global_clock_late(df, "event_ts", 600, 0, max_bucket_rows=limit)
-        assert {r.log_offset: r.is_late for r in out.collect()} == expected, limit
+    for width in (1, 10, 3600):
+        out = global_clock_late(df, "event_ts", 600, 0, bucket_seconds=width)
+        assert {r.log_offset: r.is_late for r in out.collect()} == expected, width
