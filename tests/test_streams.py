@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from logweave.plans import cdc, flights, messages, payments, requests
+from logweave.plans import cdc, flights, messages, payments, reference_sql, requests
 from logweave.sources.sinks import read_topics
 from logweave.streaming import stateful, topics
 from logweave.streaming.runner import close_input, control_stream, stream_settings, topic_stream
@@ -130,3 +130,33 @@ def test_enrichment_keeps_payment_maps_across_restart(spark, tmp_path, root):
     _two_runs(spark, tmp_path, tables, tables["card_transactions"], start)
     back = read_topics(spark, finance, payments.FINANCE_SCHEMA).select(*payments.ENRICHED)
     assert _same(back, payments.transaction_enrichment_job(spark, root)) > 0
+
+
+def test_router_restarts_without_loss_or_repeats(spark, tmp_path, root):
+    path = f"{root}/cdc_changes.parquet"
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _two_runs(spark, tmp_path, {"cdc_changes": path}, path,
+              lambda s: topics.start_topic_router(s["cdc_changes"], out, ckpt))
+    back = read_topics(spark, out, cdc.ROUTED_SCHEMA).select(
+        "topic", "partition_id", "log_offset", "out_topic", "record_key", "record_value", "headers", "event_ts")
+    assert _same(back, cdc.topic_router_job(spark, root)) > 0
+
+
+def test_rule_keying_restarts_without_loss_or_repeats(spark, tmp_path, root):
+    path = f"{root}/text_messages.parquet"
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _two_runs(spark, tmp_path, {"text_messages": path}, path,
+              lambda s: topics.start_rule_keying(s["text_messages"], out, ckpt))
+    back = read_topics(spark, out, messages.KEYED_SCHEMA).select("topic", "partition_id", "log_offset", "new_key", "message")
+    assert _same(back, messages.rule_keying_job(spark, root)) > 0
+
+
+def test_config_table_state_survives_restart(spark, tmp_path, root):
+    path = f"{root}/filter_configs.parquet"
+    out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _two_runs(spark, tmp_path, {"filter_configs": path}, path,
+              lambda s: topics.start_config_table(s["filter_configs"], out, ckpt))
+    back = spark.read.parquet(out).select(*topics.CONFIG_TABLE_COLUMNS)
+    got = oracle.spark_rows(back)
+    expected = oracle.duck_rows(oracle.duck(root), reference_sql("current_config_table"), back.columns)
+    assert got == expected, oracle.diff(got, expected)
