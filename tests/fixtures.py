@@ -59,3 +59,29 @@ def config_rows(spark: SparkSession, rows: list[tuple]):
     """``rows``: (db, schema, table, config tuple or None, offset, ms)."""
     data = [(d, s, t, c, 0, off, at(ms), at(ms)) for d, s, t, c, off, ms in rows]
     return spark.createDataFrame(data, CONFIG_SCHEMA)
+
+
+def murmur2_model(data: bytes) -> int:
+    """Plain-Python 32-bit MurmurHash2 (seed 0x9747b28c), signed, over little-endian 4-byte words."""
+    m, r = 0x5BD1E995, 24
+    h = (0x9747B28C ^ len(data)) & 0xFFFFFFFF
+    n = len(data) // 4 * 4
+    for i in range(0, n, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (k * m) & 0xFFFFFFFF
+        k ^= k >> r
+        k = (k * m) & 0xFFFFFFFF
+        h = (h * m) & 0xFFFFFFFF
+        h ^= k
+    tail = data[n:]
+    if len(tail) >= 3:
+        h ^= tail[2] << 16
+    if len(tail) >= 2:
+        h ^= tail[1] << 8
+    if len(tail) >= 1:
+        h ^= tail[0]
+        h = (h * m) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * m) & 0xFFFFFFFF
+    h ^= h >> 15
+    return h - (1 << 32) if h >= 1 << 31 else h

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from fixtures import murmur2_model
 from logweave.functions.headers import last_header
 from logweave.functions.integers import int64_or_null
 from logweave.functions.murmur import kafka_partition, murmur2
@@ -49,32 +50,8 @@ def test_murmur2_matches_known_values(spark):
 
 
 def test_murmur2_against_python_model(spark):
-    def model(data: bytes) -> int:
-        m, r = 0x5BD1E995, 24
-        h = (0x9747B28C ^ len(data)) & 0xFFFFFFFF
-        n = len(data) // 4 * 4
-        for i in range(0, n, 4):
-            k = int.from_bytes(data[i:i + 4], "little")
-            k = (k * m) & 0xFFFFFFFF
-            k ^= k >> r
-            k = (k * m) & 0xFFFFFFFF
-            h = (h * m) & 0xFFFFFFFF
-            h ^= k
-        tail = data[n:]
-        if len(tail) >= 3:
-            h ^= tail[2] << 16
-        if len(tail) >= 2:
-            h ^= tail[1] << 8
-        if len(tail) >= 1:
-            h ^= tail[0]
-            h = (h * m) & 0xFFFFFFFF
-        h ^= h >> 13
-        h = (h * m) & 0xFFFFFFFF
-        h ^= h >> 15
-        return h - (1 << 32) if h >= 1 << 31 else h
-
     keys = ["", "a", "ab", "abc", "abcd", "dev-000000", "ñandú", "キー", "x" * 41]
-    assert _one(spark, keys, murmur2) == [model(k.encode()) for k in keys]
+    assert _one(spark, keys, murmur2) == [murmur2_model(k.encode()) for k in keys]
 
 
 def test_int64_text_is_strict(spark):
