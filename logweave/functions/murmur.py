@@ -25,11 +25,20 @@ def _xor_shift(x: Column, bits: int) -> Column:
     return x.bitwiseXOR(F.shiftright(x, bits))
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of ``value`` with ``value`` evaluated once.
+
+    Each mixing step uses its input more than once; binding it to a lambda
+    variable keeps the expression linear in the number of steps instead of
+    doubling it per step.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def murmur2(key: Column) -> Column:
     """Signed 32-bit Murmur2 of the UTF-8 bytes of a string column (null stays null)."""
     hexed = F.hex(F.encode(key, "UTF-8"))
-    n = F.length(hexed) / 2
-    n = n.cast("int")
+    n = (F.length(hexed) / 2).cast("int")
     words = F.floor(n / 4).cast("int")
 
     def byte(idx: Column) -> Column:
@@ -43,7 +52,7 @@ def murmur2(key: Column) -> Column:
             + F.shiftleft(byte(base + 2), 16)
             + F.shiftleft(byte(base + 3), 24)
         )
-        k = _mul(_xor_shift(_mul(k), SHIFT))
+        k = _let(_mul(k), lambda x: _mul(_xor_shift(x, SHIFT)))
         return _mul(h).bitwiseXOR(k)
 
     start = F.lit(SEED).cast("bigint").bitwiseXOR(n.cast("bigint"))
@@ -52,14 +61,13 @@ def murmur2(key: Column) -> Column:
 
     tail = n % 4
     last = n - tail
-    h = F.when(tail == 3, h.bitwiseXOR(F.shiftleft(byte(F.lit(0) + last + 2), 16))).otherwise(h)
-    h = F.when(tail >= 2, h.bitwiseXOR(F.shiftleft(byte(F.lit(0) + last + 1), 8))).otherwise(h)
-    h = F.when(tail >= 1, _mul(h.bitwiseXOR(byte(F.lit(0) + last)))).otherwise(h)
-
-    h = _xor_shift(h, 13)
-    h = _mul(h)
-    h = _xor_shift(h, 15)
-    signed = F.when(h >= F.lit(2**31), h - F.lit(2**32)).otherwise(h)
+    h = _let(h, lambda x: F.when(tail == 3, x.bitwiseXOR(F.shiftleft(byte(F.lit(0) + last + 2), 16))).otherwise(x))
+    h = _let(h, lambda x: F.when(tail >= 2, x.bitwiseXOR(F.shiftleft(byte(F.lit(0) + last + 1), 8))).otherwise(x))
+    h = _let(h, lambda x: F.when(tail >= 1, _mul(x.bitwiseXOR(byte(F.lit(0) + last)))).otherwise(x))
+
+    h = _mul(_let(h, lambda x: _xor_shift(x, 13)))
+    h = _let(h, lambda x: _xor_shift(x, 15))
+    signed = _let(h, lambda x: F.when(x >= F.lit(2**31), x - F.lit(2**32)).otherwise(x))
     return F.when(key.isNotNull(), signed.cast("int"))
 
 
