@@ -63,6 +63,7 @@ def start_rule_keying(msgs: DataFrame, out_path: str, checkpoint: str, source_to
 
 
 def rule_keying_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Messages keyed by their first matching rule by the continuous job, read back from the target topic."""
     stream_settings(spark)
     run = run_dir(spark, "rule_stream")
     start_rule_keying(table_stream(spark, root, "text_messages"), f"{run}/out", f"{run}/checkpoint")
@@ -80,6 +81,7 @@ def start_topic_mirror(msgs: DataFrame, out_path: str, checkpoint: str, source_t
 
 
 def topic_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The message topic copied by the continuous mirror, read back from the copy."""
     stream_settings(spark)
     run = run_dir(spark, "mirror_stream")
     start_topic_mirror(table_stream(spark, root, "text_messages"), f"{run}/out", f"{run}/checkpoint")
