@@ -1,4 +1,4 @@
-"""Routing and rule matching against Python's regex engine on random names and messages."""
+"""Routing, rule matching and strict integer parsing against Python models on random input."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from logweave.functions.integers import int64_or_null
 from logweave.functions.regex import first_matching_rule, route_topic
 from logweave.plans.messages import BUILTIN_RULES
 
@@ -38,3 +39,25 @@ def test_first_rule_equals_python_full_match_in_list_order(spark, messages):
     got = [r[0] for r in _column(spark, messages).select(first_matching_rule(F.col("x"), BUILTIN_RULES)).collect()]
     expected = [next((rid for rid, rx in BUILTIN_RULES if re.fullmatch(rx, m)), None) for m in messages]
     assert got == expected
+
+
+NUMBERS = st.lists(
+    st.one_of(
+        st.integers(min_value=-(2**64), max_value=2**64).map(str),
+        st.lists(st.sampled_from(["+", "-", "0", "1", "9", " ", ".", "e", "N/A", "٣"]), max_size=6).map("".join),
+    ),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(NUMBERS)
+def test_int64_parsing_is_strict_and_exact(spark, texts):
+    def model(t: str):
+        if not re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII):
+            return None
+        v = int(t)
+        return v if -(2**63) <= v < 2**63 else None
+
+    got = [r[0] for r in _column(spark, texts).select(int64_or_null(F.col("x"))).collect()]
+    assert got == [model(t) for t in texts]
