@@ -30,14 +30,14 @@ def _file_sink(df: DataFrame, out_path: str, partition_cols: Sequence[str]):
 
 
 def start_topic_router(changes: DataFrame, out_path: str, checkpoint: str,
-                       pattern: str = cdc_plans.CDC_TOPICS, replacement: str = cdc_plans.CDC_RENAME):
+                       pattern: str = cdc_plans.CDC_TOPICS, replacement: str = cdc_plans.CDC_RENAME, trigger: dict | None = None):
     """Route matching topics continuously to renamed topics (one folder per out_topic, exactly once)."""
     recs = drop_redelivered(changes.where(full_match(F.col("topic"), pattern)), POS)
     routed = recs.select(
         *POS, "record_key", "record_value", "headers", "event_ts",
         route_topic(F.col("topic"), pattern, replacement).alias("out_topic"),
     )
-    return run_available(_file_sink(routed, out_path, ["out_topic"]), checkpoint)
+    return run_available(_file_sink(routed, out_path, ["out_topic"]), checkpoint, trigger)
 
 
 def topic_router_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -54,12 +54,12 @@ def topic_router_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def start_rule_keying(msgs: DataFrame, out_path: str, checkpoint: str, source_topic: str = message_plans.SOURCE_TOPIC,
                       target_topic: str = "classified.messages", rules=message_plans.BUILTIN_RULES,
-                      partitions: int = message_plans.TARGET_PARTITIONS):
+                      partitions: int = message_plans.TARGET_PARTITIONS, trigger: dict | None = None):
     """Key incoming messages by their first matching rule and write them to the target topic."""
     m = drop_redelivered(msgs.where(F.col("topic") == F.lit(source_topic)), POS)
     keyed = message_plans.key_by_rules(m, rules).withColumn("out_topic", F.lit(target_topic))
     keyed = keyed.withColumn("out_partition", kafka_partition(F.col("new_key"), partitions))
-    return run_available(_file_sink(keyed, out_path, ["out_topic", "out_partition"]), checkpoint)
+    return run_available(_file_sink(keyed, out_path, ["out_topic", "out_partition"]), checkpoint, trigger)
 
 
 def rule_keying_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -74,10 +74,10 @@ def rule_keying_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_topic_mirror(msgs: DataFrame, out_path: str, checkpoint: str, source_topic: str = message_plans.SOURCE_TOPIC,
-                       target_topic: str = message_plans.SOURCE_TOPIC + ".copy"):
+                       target_topic: str = message_plans.SOURCE_TOPIC + ".copy", trigger: dict | None = None):
     """Copy a topic continuously to another, same partition."""
     m = message_plans.mirror(drop_redelivered(msgs, POS), source_topic, target_topic)
-    return run_available(_file_sink(m, out_path, ["out_topic"]), checkpoint)
+    return run_available(_file_sink(m, out_path, ["out_topic"]), checkpoint, trigger)
 
 
 def topic_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +100,7 @@ SHARD_STREAM_OUTPUT = T.StructType(
 
 def start_cdc_shard_filter(spark: SparkSession, changes: DataFrame, config_path: str, out_path: str, checkpoint: str,
                            pattern: str = cdc_plans.CDC_TOPICS, replacement: str = cdc_plans.CDC_RENAME,
-                           fields: ConfigFields = ConfigFields()):
+                           fields: ConfigFields = ConfigFields(), trigger: dict | None = None):
     """Run the shard filter on a change stream, reloading the config changelog for every micro-batch.
 
     Each micro-batch is judged against the config as it stood when each record
@@ -118,7 +118,7 @@ def start_cdc_shard_filter(spark: SparkSession, changes: DataFrame, config_path:
         ).withColumn("route", F.when(F.col("sink") == F.lit("topic"), F.col("out_topic")).otherwise(F.col("reason")))
         write_batch(routed.drop("status"), out_path, batch_id, ["sink", "route"], POS + ["emit_pos"])
 
-    return run_available(recs.writeStream.foreachBatch(process), checkpoint)
+    return run_available(recs.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
 def read_shard_stream_output(spark: SparkSession, out_path: str, sink: str = "topic") -> DataFrame:
@@ -141,7 +141,7 @@ CONFIG_TABLE_COLUMNS = ["config_db", "config_schema", "config_table", "table_nam
                         "min_id", "max_id", "ingest_ts"]
 
 
-def start_config_table(configs: DataFrame, out_path: str, checkpoint: str, fields: ConfigFields = ConfigFields()):
+def start_config_table(configs: DataFrame, out_path: str, checkpoint: str, fields: ConfigFields = ConfigFields(), trigger: dict | None = None):
     """Keep the current config table as streaming state; each micro-batch rewrites the table.
 
     The latest row per key is a ``max`` over the arrival order, which repeated
@@ -160,7 +160,7 @@ def start_config_table(configs: DataFrame, out_path: str, checkpoint: str, field
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    return run_available(table.writeStream.outputMode("complete").foreachBatch(process), checkpoint)
+    return run_available(table.writeStream.outputMode("complete").foreachBatch(process), checkpoint, trigger)
 
 
 def config_table_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -160,3 +160,18 @@ def test_config_table_state_survives_restart(spark, tmp_path, root):
     got = oracle.spark_rows(back)
     expected = oracle.duck_rows(oracle.duck(root), reference_sql("current_config_table"), back.columns)
     assert got == expected, oracle.diff(got, expected)
+
+
+def test_mirror_keeps_running_under_a_processing_time_trigger(spark, tmp_path, root):
+    path = f"{root}/text_messages.parquet"
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_settings(spark)
+    query = topics.start_topic_mirror(topic_stream(spark, path), out, ckpt, trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    back = read_topics(spark, out, messages.MIRROR_SCHEMA).select(
+        "topic", "partition_id", "log_offset", "out_topic", "msg_key", "message", "event_ts")
+    assert _same(back, messages.topic_mirror_job(spark, root)) > 0
