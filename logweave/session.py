@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -28,34 +30,27 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names.
+    """Return the shared folder for checkpoints and written intermediate tables.
 
     The folder comes from ``spark.checkpoint.dir`` (or a directory already set
-    on the context). Only when neither is set, as in local tests, a private
-    folder is created and registered.
+    on the context). A local session without either works under its warehouse
+    folder. A cluster session without either is refused, since no folder that
+    all executors share is known.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="logweave-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        current = sc.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(root)
+    return root
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of one job, under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/logweave/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh path for one run of one job, under the checkpoint root; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/logweave/{name}/{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()
@@ -64,24 +59,21 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark application).
 
-    Stateful stream processors run in Python workers; the package is zipped
-    into the checkpoint root and added to the application's Python path.
+    Stateful stream processors run in Python workers; the package is
+    zipped on the driver and added to the application's Python path.
     """
-    import zipfile
-    from pathlib import Path
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg = Path(__file__).resolve().parent
-    target = f"{run_dir(spark, 'python')}/logweave.zip"
+    target = Path(tempfile.mkdtemp(prefix="logweave-package-")) / "logweave.zip"  # Spark copies it to the executors
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for f in pkg.rglob("*.py"):
             zf.write(f, f"logweave/{f.relative_to(pkg)}")
-    sc.addPyFile(target)
+    sc.addPyFile(str(target))
     # Runners of stateful stream processors take their path from the
     # function environment rather than from added files.
     current = sc.environment.get("PYTHONPATH", "")
-    sc.environment["PYTHONPATH"] = target + (os.pathsep + current if current else "")
+    sc.environment["PYTHONPATH"] = str(target) + (os.pathsep + current if current else "")
     _SHIPPED.add(app)
