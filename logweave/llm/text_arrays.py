@@ -63,9 +63,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             row = end
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """The words of every text; none spans two texts."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> Words:
+    """The words of every text, cut at the bytes marked in ``breaks``; none spans two texts."""
+    inside = ~breaks[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
