@@ -92,9 +92,12 @@ def _useful_terms(buckets: np.ndarray, owners: np.ndarray, toxic: np.ndarray) ->
     return np.sort(best[evidence[best] >= MIN_EVIDENCE])
 
 
-def fit(documents: list[bytes], toxic: np.ndarray, toxic_share: float, steps: int = 300) -> Machine:
+def fit(documents: list[bytes], toxic: np.ndarray, toxic_share: float, steps: int = 600) -> Machine:
     """Fit the machine to distinct term sets and their labels by logistic loss (Adam, whole sample per step).
 
+    The vectors join in the last third of the steps, so that pairs explain only
+    what the terms' own weights leave open.
+
     ``toxic_share`` is the share of toxic documents outside the sample. With one
     class only, the machine has no terms and gives that share to every text.
     """
@@ -117,6 +120,7 @@ def fit(documents: list[bytes], toxic: np.ndarray, toxic_share: float, steps: in
     values[:-1, 1:] = np.random.default_rng(7).normal(0, 0.05, (len(chosen), VECTOR_SIZE))
     values[-1, 0] = intercept
     first, second = np.zeros_like(values), np.zeros_like(values)
+    rate = np.full(size, 0.05)
     add_up = lambda x, groups, n: np.stack([np.bincount(groups, x[:, k], n) for k in range(x.shape[1])], 1)
     for step in range(1, steps + 1):
         rows = values[term]
@@ -126,11 +130,12 @@ def fit(documents: list[bytes], toxic: np.ndarray, toxic_share: float, steps: in
         error = (score - toxic) * importance
         slope = np.concatenate([error[owner, None], error[owner, None] * (sums[owner, 1:size] - rows[:, 1:])], 1)
         gradient = np.zeros_like(values)
-        gradient[:-1] = add_up(slope, term, len(chosen)) + 1e-5 * values[:-1]
+        gradient[:-1] = add_up(slope, term, len(chosen)) + 1e-6 * values[:-1]
         gradient[-1, 0] = error.sum()
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
-        values -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        rate[1:] = 0.05 * (step > 2 * steps // 3)
+        values -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return Machine(chosen, values[:-1, 0], values[:-1, 1:], float(values[-1, 0]))
 
 
