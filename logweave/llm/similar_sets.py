@@ -6,9 +6,8 @@ difference. All cells but one of that group then agree, so every such choice of
 cells is a signature, and similar sets share at least one. Sets are compared only within bands
 of nearly equal size, which bounds the number of differences.
 
-Sets that share a signature are checked exactly. Groups are resolved without
-listing all their pairs: members are checked against one leader, and further pairs
-only where the links found so far leave members apart.
+Sets that share a signature are checked exactly, group by group. A group yields
+only the links that connect it, never all its pairs.
 """
 
 from __future__ import annotations
@@ -25,10 +24,10 @@ from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
 from logweave.llm.staging import written
-from logweave.llm.text_arrays import LOWER, RangeHasher, Texts, mix, runs, slices, utf8, words
+from logweave.llm.text_arrays import LOWER, RangeHasher, mix, runs, slices, words
 
 FEW_DIFFERENCES = 12  # up to so many, signatures choose two cells of three; beyond, one of two
-LEADER_ROUNDS = 4  # before all pairs still open are checked, however many
+GROUP_SIZE = 4000  # sets compared in one task; larger groups are cut into parts
 
 
 class Layout(NamedTuple):
@@ -135,20 +134,45 @@ def set_signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "signature long, set_key long")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (``u``, ``v``) of set keys whose sets are similar, by exact intersection of their n-grams."""
-    left = texts.select(F.col("set_key").alias("u"), F.col("text").alias("left"))
-    right = texts.select(F.col("set_key").alias("v"), F.col("text").alias("right"))
+def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of a group, directly or through others.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in slices(batches, "left"):
-            similar = []
-            for a, b in zip(ngram_sets(data, bounds, n), ngram_sets(*utf8(rows.column("right")), n)):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield rows.select(["u", "v"]).filter(pa.array(similar, pa.bool_()))
+    One set is compared with all the others, then each set that is not yet
+    connected with it. So of two sets left apart at least one was compared with
+    every other, and a large group of copies costs little more than one comparison each.
+    """
+    sizes = np.array([len(x) for x in sets])
+    _, feature = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(feature, kind="stable")
+    holders = np.repeat(np.arange(len(sets)), sizes)[order]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(feature))])
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    links, label = [], np.arange(len(sets))
+    for x in range(len(sets)):
+        if x and label[x] == label[0]:
+            continue
+        mine = feature[first[x]:first[x + 1]]
+        counts = bounds[mine + 1] - bounds[mine]
+        at = np.arange(counts.sum()) + np.repeat(bounds[mine] - np.cumsum(counts) + counts, counts)
+        both = np.bincount(holders[at], minlength=len(sets))
+        for y in np.flatnonzero(100 * both >= percent * (sizes + sizes[x] - both)):
+            if label[y] != label[x]:
+                links.append((x, int(y)))
+                label[label == label[y]] = label[x]
+    return links
+
+
+def group_links(groups: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (``u``, ``v``) within each group of ``set_key``; a group is a ``leader`` and a pair of parts."""
+
+    def link(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        sets = [x for _, data, bounds in slices(group.to_batches()) for x in ngram_sets(data, bounds, n)]
+        keys = group["set_key"].to_numpy()
+        found = np.array(links_within(sets, percent), np.int64).reshape(-1, 2)
+        return pa.table({"u": keys[found[:, 0]], "v": keys[found[:, 1]]})
 
-    return pairs.join(left, "u").join(right, "v").select("u", "v", "left", "right").mapInArrow(check, "u long, v long")
+    return groups.join(texts, "set_key").groupBy("leader", "part", "other").applyInArrow(link, "u long, v long")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -159,42 +183,30 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     others. Null, empty and blank texts have an empty set and are linked with nothing.
     """
     keys = written(set_keys(docs, n), "set_keys")
-    in_group = Window.partitionBy("signature")
-    shared = written(
-        set_signatures(docs, n, percent)
-        .select("signature", "set_key", F.min("set_key").over(in_group).alias("low"), F.max("set_key").over(in_group).alias("high"))
-        .where("low < high").select("signature", "set_key").distinct(),
-        "shared_signatures",
-    )
-    holders = keys.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    # Sets that share a signature belong to the group of its smallest set key.
+    found = set_signatures(docs, n, percent)
+    found = found.select("set_key", F.min("set_key").over(Window.partitionBy("signature")).alias("leader"))
+    members = written(found.where("leader <> set_key").distinct(), "group_members")
+    every = members.select("set_key").unionAll(members.select("leader")).distinct()
+    holders = keys.join(every, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     texts = written(docs.select("doc_id", "text").join(holders, "doc_id").select("set_key", "text"), "similar_texts")
 
-    links, component = None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        members = shared.withColumn("component", F.col("set_key"))
-        if component is not None:
-            members = shared.join(component.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-            mixed = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high")
-            members = written(members.join(mixed.select("signature", "size"), "signature"), "open_groups")
-            rows, most_pairs = members.agg(F.count("*"), F.sum("size")).first()
-            if not rows:
-                break
-        if component is not None and (turn == LEADER_ROUNDS or most_pairs <= 8 * rows):
-            other = members.select("signature", F.col("set_key").alias("v"), F.col("component").alias("other"))
-            pairs = members.withColumnRenamed("set_key", "u").join(other, "signature").where("component <> other and u < v")
-            last = True
-        else:
-            leader = F.min(F.struct(F.xxhash64("set_key", F.lit(turn)).alias("order"), "set_key", "component"))
-            leaders = members.groupBy("signature").agg(leader.alias("leader"))
-            pairs = members.join(leaders, "signature").where("component <> leader.component").select(
-                F.least("set_key", "leader.set_key").alias("u"), F.greatest("set_key", "leader.set_key").alias("v")
-            )
-            last = False
-        found = written(verified(pairs.select("u", "v").distinct(), texts, n, percent), "similar_pairs")
-        links = found if links is None else links.unionAll(found)
-        component = connected_components(links)
-        if last:
-            break
+    # The leader joins every part of its group, which connects the parts.
+    parts = members.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
+    dealt = members.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("set_key"), "parts")).withColumn("other", F.col("part"))
+    leaders = dealt.select("leader", "part", "other").distinct().withColumn("set_key", F.col("leader"))
+    groups = dealt.select("leader", "part", "other", "set_key").unionByName(leaders)
+    links = written(group_links(groups, texts, n, percent), "similar_pairs")
+    component = connected_components(links)
+
+    large = dealt.where("parts > 1")
+    if not large.isEmpty():
+        # Parts of a large group meet in pairs only where its members are still apart.
+        placed = large.join(component.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+        apart = placed.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("leader")
+        across = placed.join(apart, "leader").withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("with <> part")
+        pairs = across.select("leader", F.least("part", "with").alias("part"), F.greatest("part", "with").alias("other"), "set_key")
+        component = connected_components(links.unionAll(written(group_links(pairs, texts, n, percent), "similar_pairs")))
 
     joined = keys.join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
     grouped = joined.withColumn("component", F.coalesce("component", "set_key"))
