@@ -16,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from logweave.llm.text_arrays import RangeHasher, slices
 
 LENGTH = 50
 GRAM = 20
-BYTES_PER_SHARD = 1 << 24  # text whose anchors meet in one task
+SLICE = 1 << 20  # bytes of text handled at once
+BYTES_PER_SHARD = 1 << 23  # text whose anchors meet in one task
 
 
 class Anchors(NamedTuple):
@@ -97,41 +100,45 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
     """``doc_id`` and ``anchors``, blobs of those of its anchors that other documents have too."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in slices(batches):
+        for rows, data, bounds in slices(batches, size=SLICE):
             found = anchors(data, bounds, length)
             hashes, owners, shared = _several(found.hashes, rows.column("doc_id").to_numpy()[found.owner])
             # Known to be shared: one entry tells the other tasks, the rest need no answer.
             first = np.ones(len(hashes), bool)
             first[1:] = hashes[1:] != hashes[:-1]
             order, present, cuts = _by_shard(hashes[first], shards)
-            yield pa.record_batch({"shard": present, "hashes": _blobs(hashes[first][order], cuts), "docs": _blobs(owners[first][order], cuts)})
+            yield pa.record_batch({
+                "shard": present, "known": np.zeros(len(present), bool), "hashes": _blobs(hashes[first][order], cuts), "docs": _blobs(owners[first][order], cuts),
+            })
             mine = np.argsort(owners[shared], kind="stable")
             ids, at = np.unique(owners[shared][mine], return_index=True)
             yield pa.record_batch({
-                "shard": np.full(len(ids), -1), "hashes": _blobs(hashes[shared][mine], np.append(at, len(mine))),
+                "shard": ids % shards, "known": np.ones(len(ids), bool), "hashes": _blobs(hashes[shared][mine], np.append(at, len(mine))),
                 "docs": pa.array([x.tobytes() for x in ids.astype("<i8")], pa.binary()),
             })
 
     def compare(shard: pa.Table) -> pa.Table:
-        hashes, owners, shared = _several(_joined(shard["hashes"], "<u8"), _joined(shard["docs"], "<i8"))
+        known, asked = shard.filter(shard["known"]), shard.filter(pc.invert(shard["known"]))
+        hashes, owners, shared = _several(_joined(asked["hashes"], "<u8"), _joined(asked["docs"], "<i8"))
         mine = np.argsort(owners[shared], kind="stable")
         ids, at = np.unique(owners[shared][mine], return_index=True)
-        return pa.table({"doc_id": ids, "anchors": _blobs(hashes[shared][mine], np.append(at, len(mine)))})
+        found = pa.table({"doc_id": ids, "anchors": _blobs(hashes[shared][mine], np.append(at, len(mine)))})
+        return pa.concat_tables([found, pa.table({"doc_id": _joined(known["docs"], "<i8"), "anchors": known["hashes"]})])
 
-    found = written(docs.select("doc_id", "text").mapInArrow(collect, "shard long, hashes binary, docs binary"), "anchors")
-    local = found.where("shard = -1").mapInArrow(
-        lambda batches: (pa.record_batch({"doc_id": _joined(b["docs"], "<i8"), "anchors": b["hashes"]}) for b in batches), "doc_id long, anchors binary"
-    )
-    return found.where("shard >= 0").groupBy("shard").applyInArrow(compare, "doc_id long, anchors binary").unionAll(local)
+    found = docs.select("doc_id", "text").mapInArrow(collect, "shard long, known boolean, hashes binary, docs binary")
+    return written(found.groupBy("shard").applyInArrow(compare, "doc_id long, anchors binary"), "shared_anchors")
 
 
-def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def maximal_repeats(texts: list[bytes], length: int, places: list[tuple[int, int]] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Repeats of at least ``length`` bytes among the texts: size, and text and position of all occurrences.
 
     A repeat is reported once, where neither the bytes after nor those before all
     its occurrences agree. The start of a text counts as a byte of its own.
+    ``places`` (text, position) may leave out suffixes whose first ``length`` bytes occur once.
     """
-    suffixes = sorted((text[k:], i, k) for i, text in enumerate(texts) for k in range(len(text) - length + 1))
+    if places is None:
+        places = [(i, k) for i, text in enumerate(texts) for k in range(len(text) - length + 1)]
+    suffixes = sorted((texts[i][k:], i, k) for i, k in places)
     owner, place = np.array([x[1] for x in suffixes]), np.array([x[2] for x in suffixes])
     before = [texts[i][k - 1] if k else -1 - n for n, (_, i, k) in enumerate(suffixes)]
     open_: list[list[int]] = []  # common prefix and first suffix of each interval not yet closed
@@ -158,6 +165,66 @@ def _common_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
+def _range_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges, a part of the text at a time."""
+    data, found = np.frombuffer(text, np.uint8), np.zeros(len(starts), np.uint64)
+    order = np.argsort(starts, kind="stable")
+    row = 0
+    while row < len(order):
+        begin = starts[order[row]]
+        some = order[row:max(row + 1, int(np.searchsorted(starts, begin + SLICE, sorter=order)))]
+        found[some] = RangeHasher(data[begin:ends[some].max()])(starts[some] - begin, ends[some] - begin)
+        row += len(some)
+    return found
+
+
+def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
+    """The spans that earlier documents have as well, from all surroundings of a shard's anchors."""
+    hashes, owners = _joined(shard["hashes"], "<u8"), _joined(shard["docs"], "<i8")
+    starts, sizes = _joined(shard["starts"], "<u4").astype(np.int64), _joined(shard["sizes"], "<u1").astype(np.int64)
+    unpacker = zstandard.ZstdDecompressor()
+    text, ends = b"".join(unpacker.decompress(x) for x in shard["texts"].to_pylist()), np.cumsum(sizes)
+    marks = _range_hashes(text, ends - sizes, ends)
+    order = np.lexsort((owners, marks, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (marks[order][1:] != marks[order][:-1])
+    lead = order[new]  # of equal surroundings, the one in the smallest document
+    leader = lead[np.cumsum(new) - 1]
+    later = owners[order] > owners[leader]
+    spans = [np.stack([owners[order], starts[order], starts[order] + sizes[order]], 1)[later]]
+    # Different surroundings of one anchor may still have strings in common.
+    size_of_group = np.diff(np.flatnonzero(np.concatenate([[True], hashes[lead][1:] != hashes[lead][:-1], [True]])))
+    several = lead[np.repeat(size_of_group > 1, size_of_group)]
+    windows = sizes[several] - length + 1
+    context = np.repeat(np.arange(len(several)), windows)
+    place = np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
+    begin = (ends - sizes)[several][context] + place
+    _, same, times = np.unique(_range_hashes(text, begin, begin + length), return_inverse=True, return_counts=True)
+    context, place = context[times[same] > 1], place[times[same] > 1]
+    cuts = np.flatnonzero(np.diff(hashes[several[context]].view(np.int64))) + 1
+    for some, at in zip(np.split(context, cuts), np.split(place, cuts)):
+        if not len(some):
+            continue
+        members, number = np.unique(some, return_inverse=True)
+        group = several[members]
+        texts = [text[ends[k] - sizes[k]:ends[k]] for k in group]
+        for size, which, within in maximal_repeats(texts, length, list(zip(number.tolist(), at.tolist()))):
+            beaten = owners[group[which]] > owners[group[which]].min()
+            begin = starts[group[which]] + within
+            spans.append(np.stack([owners[group[which]], begin, begin + size], 1)[beaten])
+    # The leader's spans hold for its document alone: equal surroundings elsewhere are covered whole.
+    # A document may hold one surrounding several times.
+    again = (owners[order] == owners[leader]) & (order != leader)
+    if again.any():
+        found = np.concatenate(spans[1:]) if len(spans) > 1 else np.zeros((0, 3), np.int64)
+        for k, first in zip(order[again], leader[again]):
+            own = found[(found[:, 0] == owners[first]) & (found[:, 1] >= starts[first]) & (found[:, 2] <= starts[first] + sizes[first])]
+            spans.append(own + np.array([0, starts[k] - starts[first], starts[k] - starts[first]]))
+    found = np.unique(np.concatenate(spans), axis=0)
+    ids, at = np.unique(found[:, 0], return_index=True)
+    return pa.table({"doc_id": ids, "spans": _blobs(np.ascontiguousarray(found[:, 1:]), np.append(at, len(found)))})
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and ``spans``: blobs of (start, end) bytes that an earlier document has as well."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -165,58 +232,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = shared_anchors(docs, length, shards).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in slices(batches):
+        packer = zstandard.ZstdCompressor(level=1)
+        sharing = (batch.filter(pc.is_valid(batch.column("anchors"))) for batch in batches)
+        for rows, data, bounds in slices(sharing, size=SLICE):
             found = anchors(data, bounds, length)
             known = [np.frombuffer(b"".join(x), "<u8") for x in rows.column("anchors").to_pylist()]
             cuts = np.searchsorted(found.owner, np.arange(len(known) + 1))
             use = np.concatenate([np.isin(found.hashes[a:b], x) for x, a, b in zip(known, cuts[:-1], cuts[1:])])
             hashes, first, last, owner = (x[use] for x in found)
             sizes = last + length - first
-            marks = RangeHasher(data)(first, first + sizes)
             order, present, cuts = _by_shard(hashes, shards)
             raw = data.tobytes()
             ids = rows.column("doc_id").to_numpy()
             yield pa.record_batch({
-                "shard": present, "hashes": _blobs(hashes[order], cuts), "marks": _blobs(marks[order], cuts), "docs": _blobs(ids[owner][order], cuts),
-                "starts": _blobs((first - bounds[owner])[order].astype("<u4"), cuts), "sizes": _blobs(sizes[order].astype("<u4"), cuts),
-                "texts": pa.array([b"".join(raw[first[k]:first[k] + sizes[k]] for k in order[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                "shard": present, "hashes": _blobs(hashes[order], cuts), "docs": _blobs(ids[owner][order], cuts),
+                "starts": _blobs((first - bounds[owner])[order].astype("<u4"), cuts), "sizes": _blobs(sizes[order].astype("<u1"), cuts),
+                "texts": pa.array([packer.compress(b"".join(raw[first[k]:first[k] + sizes[k]] for k in order[a:b])) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
             })
 
-    def compare(shard: pa.Table) -> pa.Table:
-        hashes, marks = _joined(shard["hashes"], "<u8"), _joined(shard["marks"], "<u8")
-        owners, starts, sizes = _joined(shard["docs"], "<i8"), _joined(shard["starts"], "<u4").astype(np.int64), _joined(shard["sizes"], "<u4").astype(np.int64)
-        text, ends = b"".join(shard["texts"].to_pylist()), np.cumsum(sizes)
-        order = np.lexsort((owners, marks, hashes))
-        new = np.ones(len(order), bool)
-        new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (marks[order][1:] != marks[order][:-1])
-        lead = order[new]  # of equal surroundings, the one in the smallest document
-        leader = lead[np.cumsum(new) - 1]
-        later = owners[order] > owners[leader]
-        spans = [np.stack([owners[order], starts[order], starts[order] + sizes[order]], 1)[later]]
-        # Different surroundings of one anchor may still have strings in common.
-        groups = np.split(lead, np.flatnonzero(np.diff(hashes[lead].view(np.int64))) + 1)
-        for group in groups:
-            if len(group) < 2:
-                continue
-            for size, which, place in maximal_repeats([text[ends[k] - sizes[k]:ends[k]] for k in group], length):
-                at = group[which]
-                beaten = owners[at] > owners[at].min()
-                begin = starts[at] + place
-                spans.append(np.stack([owners[at], begin, begin + size], 1)[beaten])
-        # The leader's spans hold for its document alone: equal surroundings elsewhere are covered whole.
-        # A document may hold one surrounding several times.
-        again = (owners[order] == owners[leader]) & (order != leader)
-        if again.any():
-            found = np.concatenate(spans[1:]) if len(spans) > 1 else np.zeros((0, 3), np.int64)
-            for k, first in zip(order[again], leader[again]):
-                own = found[(found[:, 0] == owners[first]) & (found[:, 1] >= starts[first]) & (found[:, 2] <= starts[first] + sizes[first])]
-                spans.append(own + np.array([0, starts[k] - starts[first], starts[k] - starts[first]]))
-        found = np.unique(np.concatenate(spans), axis=0)
-        ids, at = np.unique(found[:, 0], return_index=True)
-        return pa.table({"doc_id": ids, "spans": _blobs(np.ascontiguousarray(found[:, 1:]), np.append(at, len(found)))})
-
-    kinds = "shard long, hashes binary, marks binary, docs binary, starts binary, sizes binary, texts binary"
-    return docs.select("doc_id", "text").join(shared, "doc_id").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(compare, "doc_id long, spans binary")
+    kinds = "shard long, hashes binary, docs binary, starts binary, sizes binary, texts binary"
+    return docs.select("doc_id", "text").join(shared, "doc_id", "left").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(
+        lambda shard: spans_in_shard(shard, length), "doc_id long, spans binary"
+    )
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -238,7 +275,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in slices(batches):
+        for rows, data, bounds in slices(batches, size=SLICE):
             kept, removed, runs = [], [], []
             raw = data.tobytes()
             for begin, end, blobs in zip(bounds[:-1], bounds[1:], rows.column("spans").to_pylist()):

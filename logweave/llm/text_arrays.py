@@ -95,7 +95,7 @@ class RangeHasher:
     """Hashes any byte range of one array in constant time, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(22, int(len(data)).bit_length())
+        size = 1 << max(21, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=self._sums[1:])
