@@ -142,3 +142,8 @@ def pack_texts(docs: DataFrame, vocabulary_path: str | None = None, size: int =
     """Encode, cut and pack documents; see ``token_pieces`` and ``pack``."""
     path = vocabulary_path or tokenizer_file("byte_bpe_50k.json")
     return pack(written(token_pieces(docs, path, size), "token_pieces"), size)
+
+
+def pack_kept(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The given documents' pieces with their places in sequences of 2048 tokens."""
+    return pack_texts(docs)

@@ -226,7 +226,11 @@ def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id`` and ``spans``: blobs of (start, end) bytes that an earlier document has as well."""
+    """``doc_id`` and ``spans``: blobs of (start, end) bytes that an earlier document has as well.
+
+    ``docs`` goes through the plan with all its columns, so that a caller who joins
+    it with the result on ``doc_id`` has its shuffle reused.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // BYTES_PER_SHARD + 1
     shared = shared_anchors(docs, length, shards).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
@@ -251,7 +255,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             })
 
     kinds = "shard long, hashes binary, docs binary, starts binary, sizes binary, texts binary"
-    return docs.select("doc_id", "text").join(shared, "doc_id", "left").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(
+    return docs.join(shared, "doc_id", "left").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(
         lambda shard: spans_in_shard(shard, length), "doc_id long, spans binary"
     )
 
@@ -269,9 +273,12 @@ def merged(spans: np.ndarray) -> np.ndarray:
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts in a smaller ``doc_id``.
 
-    Returns ``doc_id``, ``kept`` (the remaining bytes, joined), ``n_bytes`` before the cut, ``n_removed`` and
-    ``n_spans``, the runs cut out. Null and empty texts have no bytes. ``doc_id`` must be unique.
+    Returns ``doc_id``, ``n_bytes`` before the cut, ``n_removed``, ``n_spans`` (the runs cut out), ``kept`` (the
+    remaining bytes, joined) and ``rest``, a struct of the other columns of ``docs``. Null and empty texts have no bytes.
+    ``doc_id`` must be unique and not null.
     """
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("none")]
+    docs = docs.select("doc_id", "text", F.struct(*others).alias("rest"))
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,12 +294,33 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id").cast(pa.int64()), "n_bytes": np.diff(bounds).astype(np.int64),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary()),
+                "rest": rows.column("rest"),
             })
 
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = docs.select(
+        F.col("doc_id").cast("long"), *(F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans")), F.lit(b"").alias("kept"), "rest"
+    ).schema
+    return docs.join(spans, "doc_id", "left").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes or more from earlier ones, as counts and a digest."""
-    cut = without_repeats(spark.read.parquet(f"{root}/documents.parquet"))
+    cut = without_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents with their repeated passages cut out of ``text``, and ``n_chars`` counted anew.
+
+    A character that a cut splits is dropped.
+    """
+    cut = without_repeats(docs).select("doc_id", "rest", "kept")
+    schema = cut.withColumn("kept", F.lit("")).schema
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [x.decode("utf-8", "ignore") for x in batch.column("kept").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("rest"), pa.array(texts, pa.string())], batch.schema.names)
+
+    new = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cut.mapInArrow(decode, schema).select(*(new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns))
