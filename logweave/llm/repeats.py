@@ -27,7 +27,7 @@ from logweave.llm.text_arrays import RangeHasher, slices
 LENGTH = 50
 GRAM = 20
 SLICE = 1 << 20  # bytes of text handled at once
-BYTES_PER_SHARD = 1 << 23  # text whose anchors meet in one task
+BYTES_PER_SHARD = 1 << 22  # text whose anchors meet in one task
 
 
 class Anchors(NamedTuple):
@@ -129,40 +129,35 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
     return written(found.groupBy("shard").applyInArrow(compare, "doc_id long, anchors binary"), "shared_anchors")
 
 
-def maximal_repeats(texts: list[bytes], length: int, places: list[tuple[int, int]] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Repeats of at least ``length`` bytes among the texts: size, and text and position of all occurrences.
+def maximal_repeats(data: np.ndarray, starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Repeats of at least ``length`` bytes among short texts that lie in ``data``.
 
-    A repeat is reported once, where neither the bytes after nor those before all
-    its occurrences agree. The start of a text counts as a byte of its own.
-    ``places`` (text, position) may leave out suffixes whose first ``length`` bytes occur once.
+    Suffix ``i`` runs from ``starts[i]`` to ``ends[i]`` in the text that begins at ``begins[i]``. Returns the suffix
+    array, and the size, first and last-plus-one suffix (in the array) of each repeat: all its occurrences. A repeat is
+    reported where neither the bytes after nor those before all its occurrences agree; a text's start differs from all.
     """
-    if places is None:
-        places = [(i, k) for i, text in enumerate(texts) for k in range(len(text) - length + 1)]
-    suffixes = sorted((texts[i][k:], i, k) for i, k in places)
-    owner, place = np.array([x[1] for x in suffixes]), np.array([x[2] for x in suffixes])
-    before = [texts[i][k - 1] if k else -1 - n for n, (_, i, k) in enumerate(suffixes)]
-    open_: list[list[int]] = []  # common prefix and first suffix of each interval not yet closed
-    changes = np.concatenate([[0], np.cumsum([a != b for a, b in zip(before, before[1:])])]) if before else []
-    for n in range(1, len(suffixes) + 1):
-        common = _common_prefix(suffixes[n - 1][0], suffixes[n][0]) if n < len(suffixes) else 0
-        start = n - 1
-        while open_ and open_[-1][0] > common:
+    count, sizes = len(starts), ends - starts
+    width = -(-int(sizes.max(initial=1)) // 8) * 8
+    padded = np.concatenate([data, np.zeros(width, np.uint8)])
+    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
+    rows[np.arange(width) >= sizes[:, None]] = 0
+    order = np.lexsort([sizes, *rows.view(">u8").T[::-1]])
+    rows, sizes = rows[order], sizes[order]
+    differ = rows[1:] != rows[:-1]
+    common = np.where(differ.any(1), differ.argmax(1), width)
+    common = np.append(np.minimum(common, np.minimum(sizes[1:], sizes[:-1])), 0)
+    before = np.where(starts > begins, data[starts - 1].astype(np.int64), -1 - np.arange(count))[order]
+    changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])]).tolist()
+    found, open_ = [], []  # open intervals: common prefix and first suffix
+    for n, shared in enumerate(np.where(common >= length, common, 0).tolist()):
+        start = n
+        while open_ and open_[-1][0] > shared:
             size, start = open_.pop()
-            if changes[n - 1] != changes[start]:
-                yield size, owner[start:n], place[start:n]
-        if common >= length and (not open_ or open_[-1][0] < common):
-            open_.append([common, start])
-
-
-def _common_prefix(a: bytes, b: bytes) -> int:
-    most = min(len(a), len(b))
-    if a[:most] == b[:most]:
-        return most
-    low = 0
-    while most - low > 1:
-        middle = (low + most) // 2
-        low, most = (middle, most) if a[:middle] == b[:middle] else (low, middle)
-    return low
+            if changes[n] != changes[start]:
+                found.append((size, start, n + 1))
+        if shared and (not open_ or open_[-1][0] < shared):
+            open_.append((shared, start))
+    return order, *np.array(found, np.int64).reshape(-1, 3).T
 
 
 def _range_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -196,22 +191,22 @@ def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
     size_of_group = np.diff(np.flatnonzero(np.concatenate([[True], hashes[lead][1:] != hashes[lead][:-1], [True]])))
     several = lead[np.repeat(size_of_group > 1, size_of_group)]
     windows = sizes[several] - length + 1
-    context = np.repeat(np.arange(len(several)), windows)
-    place = np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
-    begin = (ends - sizes)[several][context] + place
-    _, same, times = np.unique(_range_hashes(text, begin, begin + length), return_inverse=True, return_counts=True)
-    context, place = context[times[same] > 1], place[times[same] > 1]
-    cuts = np.flatnonzero(np.diff(hashes[several[context]].view(np.int64))) + 1
-    for some, at in zip(np.split(context, cuts), np.split(place, cuts)):
-        if not len(some):
-            continue
-        members, number = np.unique(some, return_inverse=True)
-        group = several[members]
-        texts = [text[ends[k] - sizes[k]:ends[k]] for k in group]
-        for size, which, within in maximal_repeats(texts, length, list(zip(number.tolist(), at.tolist()))):
-            beaten = owners[group[which]] > owners[group[which]].min()
-            begin = starts[group[which]] + within
-            spans.append(np.stack([owners[group[which]], begin, begin + size], 1)[beaten])
+    context = np.repeat(several, windows)
+    begins = (ends - sizes)[context]
+    suffixes = begins + np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
+    _, same, times = np.unique(_range_hashes(text, suffixes, suffixes + length), return_inverse=True, return_counts=True)
+    recurs = times[same] > 1
+    context, begins, suffixes = context[recurs], begins[recurs], suffixes[recurs]
+    if len(suffixes):
+        array, size, first, stop = maximal_repeats(np.frombuffer(text, np.uint8), suffixes, begins, ends[context], length)
+        held = np.append(owners[context][array], 0)
+        earliest = np.minimum.reduceat(held, np.stack([first, stop], 1).ravel())[::2] if len(first) else first
+        count = stop - first
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        beaten = held[at] > np.repeat(earliest, count)
+        at, size = array[at[beaten]], np.repeat(size, count)[beaten]
+        begin = starts[context[at]] + suffixes[at] - begins[at]
+        spans.append(np.stack([owners[context[at]], begin, begin + size], 1))
     # The leader's spans hold for its document alone: equal surroundings elsewhere are covered whole.
     # A document may hold one surrounding several times.
     again = (owners[order] == owners[leader]) & (order != leader)
