@@ -27,6 +27,7 @@ from logweave.llm.text_arrays import RangeHasher, slices
 LENGTH = 50
 GRAM = 20
 SLICE = 1 << 20  # bytes of text handled at once
+SUFFIXES = 1 << 17  # sorted at once, or all that begin with one string
 BYTES_PER_SHARD = 1 << 22  # text whose anchors meet in one task
 
 
@@ -130,7 +131,7 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
 
 
 def maximal_repeats(data: np.ndarray, starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Repeats of at least ``length`` bytes among short texts that lie in ``data``.
+    """Repeats of at least ``length`` bytes among short texts that lie in ``data``, with as many bytes to spare at its end.
 
     Suffix ``i`` runs from ``starts[i]`` to ``ends[i]`` in the text that begins at ``begins[i]``. Returns the suffix
     array, and the size, first and last-plus-one suffix (in the array) of each repeat: all its occurrences. A repeat is
@@ -138,8 +139,7 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, begins: np.ndarray, en
     """
     count, sizes = len(starts), ends - starts
     width = -(-int(sizes.max(initial=1)) // 8) * 8
-    padded = np.concatenate([data, np.zeros(width, np.uint8)])
-    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
+    rows = np.lib.stride_tricks.sliding_window_view(data, width)[starts]
     rows[np.arange(width) >= sizes[:, None]] = 0
     order = np.lexsort([sizes, *rows.view(">u8").T[::-1]])
     rows, sizes = rows[order], sizes[order]
@@ -195,18 +195,28 @@ def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
     begins = (ends - sizes)[context]
     suffixes = begins + np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
     _, same, times = np.unique(_range_hashes(text, suffixes, suffixes + length), return_inverse=True, return_counts=True)
-    recurs = times[same] > 1
-    context, begins, suffixes = context[recurs], begins[recurs], suffixes[recurs]
-    if len(suffixes):
-        array, size, first, stop = maximal_repeats(np.frombuffer(text, np.uint8), suffixes, begins, ends[context], length)
-        held = np.append(owners[context][array], 0)
-        earliest = np.minimum.reduceat(held, np.stack([first, stop], 1).ravel())[::2] if len(first) else first
+    # A repeat's suffixes all begin with the same string, so the array can be made in parts that keep these together.
+    recurs = np.flatnonzero(times[same] > 1)
+    recurs = recurs[np.argsort(same[recurs], kind="stable")]
+    edges = np.append(np.flatnonzero(np.diff(same[recurs], prepend=-1)), len(recurs))
+    data = np.frombuffer(text + bytes(256), np.uint8)
+    row = 0
+    while row < len(recurs):
+        stop_row = int(edges[max(np.searchsorted(edges, row) + 1, np.searchsorted(edges, row + SUFFIXES, "right") - 1)])
+        part = recurs[row:stop_row]
+        row = stop_row
+        held_by, begin, suffix = context[part], begins[part], suffixes[part]
+        array, size, first, stop = maximal_repeats(data, suffix, begin, ends[held_by], length)
+        if not len(first):
+            continue
+        held = np.append(owners[held_by][array], 0)
+        earliest = np.minimum.reduceat(held, np.stack([first, stop], 1).ravel())[::2]
         count = stop - first
         at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
         beaten = held[at] > np.repeat(earliest, count)
         at, size = array[at[beaten]], np.repeat(size, count)[beaten]
-        begin = starts[context[at]] + suffixes[at] - begins[at]
-        spans.append(np.stack([owners[context[at]], begin, begin + size], 1))
+        start = starts[held_by[at]] + suffix[at] - begin[at]
+        spans.append(np.unique(np.stack([owners[held_by[at]], start, start + size], 1), axis=0))
     # The leader's spans hold for its document alone: equal surroundings elsewhere are covered whole.
     # A document may hold one surrounding several times.
     again = (owners[order] == owners[leader]) & (order != leader)
