@@ -200,6 +200,7 @@ def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
     recurs = recurs[np.argsort(same[recurs], kind="stable")]
     edges = np.append(np.flatnonzero(np.diff(same[recurs], prepend=-1)), len(recurs))
     data = np.frombuffer(text + bytes(256), np.uint8)
+    parts = [np.zeros((0, 2), np.int64)]
     row = 0
     while row < len(recurs):
         stop_row = int(edges[max(np.searchsorted(edges, row) + 1, np.searchsorted(edges, row + SUFFIXES, "right") - 1)])
@@ -215,16 +216,15 @@ def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
         at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
         beaten = held[at] > np.repeat(earliest, count)
         at, size = array[at[beaten]], np.repeat(size, count)[beaten]
-        start = starts[held_by[at]] + suffix[at] - begin[at]
-        spans.append(np.unique(np.stack([owners[held_by[at]], start, start + size], 1), axis=0))
-    # The leader's spans hold for its document alone: equal surroundings elsewhere are covered whole.
-    # A document may hold one surrounding several times.
-    again = (owners[order] == owners[leader]) & (order != leader)
-    if again.any():
-        found = np.concatenate(spans[1:]) if len(spans) > 1 else np.zeros((0, 3), np.int64)
-        for k, first in zip(order[again], leader[again]):
-            own = found[(found[:, 0] == owners[first]) & (found[:, 1] >= starts[first]) & (found[:, 2] <= starts[first] + sizes[first])]
-            spans.append(own + np.array([0, starts[k] - starts[first], starts[k] - starts[first]]))
+        start = held_by[at] << 8 | suffix[at] - begin[at]  # surroundings have far fewer than 256 bytes
+        parts.append(merged(np.stack([start, start + size], 1)))
+    # These hold wherever the leader's document has the same surroundings; in later ones they are covered whole.
+    parts = merged(np.concatenate(parts))
+    own, lead_of = order[~later], leader[~later]
+    first = np.searchsorted(parts[:, 0] >> 8, lead_of)
+    count = np.searchsorted(parts[:, 0] >> 8, lead_of, "right") - first
+    part = parts[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)] & 255
+    spans.append(np.column_stack([np.repeat(owners[own], count), np.repeat(starts[own], count)[:, None] + part]))
     found = np.unique(np.concatenate(spans), axis=0)
     ids, at = np.unique(found[:, 0], return_index=True)
     return pa.table({"doc_id": ids, "spans": _blobs(np.ascontiguousarray(found[:, 1:]), np.append(at, len(found)))})
