@@ -26,9 +26,9 @@ from logweave.llm.text_arrays import RangeHasher, slices
 
 LENGTH = 50
 GRAM = 20
-SLICE = 1 << 20  # bytes of text handled at once
+SLICE = 1 << 19  # bytes of text handled at once
 SUFFIXES = 1 << 17  # sorted at once, or all that begin with one string
-BYTES_PER_SHARD = 1 << 22  # text whose anchors meet in one task
+BYTES_PER_SHARD = 1 << 21  # text whose anchors meet in one task
 
 
 class Anchors(NamedTuple):
