@@ -29,6 +29,7 @@ GRAM = 20
 SLICE = 1 << 19  # bytes of text handled at once
 SUFFIXES = 1 << 17  # sorted at once, or all that begin with one string
 BYTES_PER_SHARD = 1 << 21  # text whose anchors meet in one task
+ANCHORS = 1 << 19  # gathered before they are sent, so that a shard gets few and full rows
 
 
 class Anchors(NamedTuple):
@@ -100,27 +101,41 @@ def _several(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
     """``doc_id`` and ``anchors``, blobs of those of its anchors that other documents have too."""
 
+    def sent(hashes: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+        hashes, owners, shared = _several(hashes, owners)
+        # Known to be shared: one entry tells the other tasks, the rest need no answer.
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        first = first[np.argsort(owners[first], kind="stable")]  # documents in order pack well
+        order, present, cuts = _by_shard(hashes[first], shards)
+        packer = zstandard.ZstdCompressor(level=1)
+        docs = [packer.compress(x) for x in _blobs(owners[first[order]], cuts).to_pylist()]
+        yield pa.record_batch({
+            "shard": present, "known": np.zeros(len(present), bool), "hashes": _blobs(hashes[first[order]], cuts), "docs": pa.array(docs, pa.binary()),
+        })
+        mine = np.argsort(owners[shared], kind="stable")
+        ids, at = np.unique(owners[shared][mine], return_index=True)
+        yield pa.record_batch({
+            "shard": ids % shards, "known": np.ones(len(ids), bool), "hashes": _blobs(hashes[shared][mine], np.append(at, len(mine))),
+            "docs": pa.array([x.tobytes() for x in ids.astype("<i8")], pa.binary()),
+        })
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for rows, data, bounds in slices(batches, size=SLICE):
             found = anchors(data, bounds, length)
-            hashes, owners, shared = _several(found.hashes, rows.column("doc_id").to_numpy()[found.owner])
-            # Known to be shared: one entry tells the other tasks, the rest need no answer.
-            first = np.ones(len(hashes), bool)
-            first[1:] = hashes[1:] != hashes[:-1]
-            order, present, cuts = _by_shard(hashes[first], shards)
-            yield pa.record_batch({
-                "shard": present, "known": np.zeros(len(present), bool), "hashes": _blobs(hashes[first][order], cuts), "docs": _blobs(owners[first][order], cuts),
-            })
-            mine = np.argsort(owners[shared], kind="stable")
-            ids, at = np.unique(owners[shared][mine], return_index=True)
-            yield pa.record_batch({
-                "shard": ids % shards, "known": np.ones(len(ids), bool), "hashes": _blobs(hashes[shared][mine], np.append(at, len(mine))),
-                "docs": pa.array([x.tobytes() for x in ids.astype("<i8")], pa.binary()),
-            })
+            held.append((found.hashes, rows.column("doc_id").to_numpy()[found.owner]))
+            count += len(found.hashes)
+            if count >= ANCHORS:
+                yield from sent(*map(np.concatenate, zip(*held)))
+                held, count = [], 0
+        if count:
+            yield from sent(*map(np.concatenate, zip(*held)))
 
     def compare(shard: pa.Table) -> pa.Table:
         known, asked = shard.filter(shard["known"]), shard.filter(pc.invert(shard["known"]))
-        hashes, owners, shared = _several(_joined(asked["hashes"], "<u8"), _joined(asked["docs"], "<i8"))
+        unpacker = zstandard.ZstdDecompressor()
+        docs = b"".join(unpacker.decompress(x) for x in asked["docs"].to_pylist())
+        hashes, owners, shared = _several(_joined(asked["hashes"], "<u8"), np.frombuffer(docs, "<i8"))
         mine = np.argsort(owners[shared], kind="stable")
         ids, at = np.unique(owners[shared][mine], return_index=True)
         found = pa.table({"doc_id": ids, "anchors": _blobs(hashes[shared][mine], np.append(at, len(mine)))})
@@ -173,8 +188,11 @@ def _range_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return found
 
 
-def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The spans that earlier documents have as well, from all surroundings of a shard's anchors."""
+def spans_in_shard(shard: pa.Table, length: int, shards: int) -> pa.Table:
+    """The spans that earlier documents have as well, from all surroundings of a shard's anchors.
+
+    One row for each ``bucket`` of documents, so that the rows do not grow with the documents that each shard meets.
+    """
     hashes, owners = _joined(shard["hashes"], "<u8"), _joined(shard["docs"], "<i8")
     starts, sizes = _joined(shard["starts"], "<u4").astype(np.int64), _joined(shard["sizes"], "<u1").astype(np.int64)
     unpacker = zstandard.ZstdDecompressor()
@@ -225,13 +243,23 @@ def spans_in_shard(shard: pa.Table, length: int) -> pa.Table:
     count = np.searchsorted(parts[:, 0] >> 8, lead_of, "right") - first
     part = parts[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)] & 255
     spans.append(np.column_stack([np.repeat(owners[own], count), np.repeat(starts[own], count)[:, None] + part]))
-    found = np.unique(np.concatenate(spans), axis=0)
-    ids, at = np.unique(found[:, 0], return_index=True)
-    return pa.table({"doc_id": ids, "spans": _blobs(np.ascontiguousarray(found[:, 1:]), np.append(at, len(found)))})
+    found = np.concatenate(spans)
+    docs, found = merged_by_document(found[:, 0], found[:, 1:])
+    order = np.argsort(docs % shards, kind="stable")
+    buckets, at = np.unique(docs[order] % shards, return_index=True)
+    cuts = np.append(at, len(order))
+    return pa.table({"bucket": buckets, "docs": _blobs(docs[order], cuts), "spans": _blobs(found[order].astype("<u4"), cuts)})
+
+
+def spans_by_document(bucket: pa.Table) -> pa.Table:
+    """One row for each document of a bucket, with its spans from all shards."""
+    docs, spans = merged_by_document(_joined(bucket["docs"], "<i8"), _joined(bucket["spans"], "<u4").astype(np.int64).reshape(-1, 2))
+    ids, at = np.unique(docs, return_index=True)
+    return pa.table({"doc_id": ids, "spans": _blobs(spans.astype("<u4"), np.append(at, len(docs)))})
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id`` and ``spans``: blobs of (start, end) bytes that an earlier document has as well.
+    """``doc_id`` and ``spans``: a blob of the (start, end) bytes that an earlier document has as well.
 
     ``docs`` goes through the plan with all its columns, so that a caller who joins
     it with the result on ``doc_id`` has its shuffle reused.
@@ -260,9 +288,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             })
 
     kinds = "shard long, hashes binary, docs binary, starts binary, sizes binary, texts binary"
-    return docs.join(shared, "doc_id", "left").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(
-        lambda shard: spans_in_shard(shard, length), "doc_id long, spans binary"
+    found = docs.join(shared, "doc_id", "left").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(
+        lambda shard: spans_in_shard(shard, length, shards), "bucket long, docs binary, spans binary"
     )
+    return found.groupBy("bucket").applyInArrow(spans_by_document, "doc_id long, spans binary")
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -275,6 +304,14 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]], 1)
 
 
+def merged_by_document(docs: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The merged spans of every document, in order of documents."""
+    ids, row = np.unique(docs, return_inverse=True)
+    width = int(spans.max(initial=0)) + 2  # spans of neighbouring documents stay apart
+    spans = merged(spans + row[:, None] * width)
+    return ids[spans[:, 0] // width], spans % width
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts in a smaller ``doc_id``.
 
@@ -284,14 +321,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("none")]
     docs = docs.select("doc_id", "text", F.struct(*others).alias("rest"))
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    spans = repeated_spans(docs, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in slices(batches, size=SLICE):
             kept, removed, runs = [], [], []
             raw = data.tobytes()
-            for begin, end, blobs in zip(bounds[:-1], bounds[1:], rows.column("spans").to_pylist()):
-                text, gone = raw[begin:end], merged(np.frombuffer(b"".join(blobs or []), "<i8").reshape(-1, 2))
+            for begin, end, blob in zip(bounds[:-1], bounds[1:], rows.column("spans").to_pylist()):
+                text, gone = raw[begin:end], np.frombuffer(blob or b"", "<u4").reshape(-1, 2)
                 edges = [0, *gone.ravel().tolist(), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append(len(text) - len(kept[-1]))
