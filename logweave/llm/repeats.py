@@ -68,9 +68,13 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> Ancho
     return Anchors(hashes[at[first]], first, last, np.searchsorted(bounds, first, "right") - 1)
 
 
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
 def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that groups hashes by shard, with the shards present and the bounds of each."""
-    shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    shard = _shard(hashes, shards)
     order = np.argsort(shard, kind="stable")
     present, at = np.unique(shard[order], return_index=True)
     return order, present, np.append(at, len(order))
@@ -80,6 +84,21 @@ def _blobs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
 
+def _packed_by(groups: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """One row for each group, with its hashes and their documents as blobs."""
+    order = np.lexsort((docs, groups))  # documents in order pack well
+    present, at = np.unique(groups[order], return_index=True)
+    cuts, packer = np.append(at, len(order)), zstandard.ZstdCompressor(level=1)
+    packed = [packer.compress(x) for x in _blobs(docs[order].astype("<i8"), cuts).to_pylist()]
+    return {"shard": present.astype(np.int64), "hashes": _blobs(hashes[order], cuts), "docs": pa.array(packed, pa.binary())}
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and their documents from such rows."""
+    unpacker = zstandard.ZstdDecompressor()
+    return _joined(rows["hashes"], "<u8"), np.frombuffer(b"".join(unpacker.decompress(x) for x in rows["docs"].to_pylist()), "<i8")
+
+
 def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -99,25 +118,15 @@ def _several(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
-    """``doc_id`` and ``anchors``, blobs of those of its anchors that other documents have too."""
+    """``doc_id`` and ``anchors``, a blob of those of its anchors that other documents have too."""
 
     def sent(hashes: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, owners, shared = _several(hashes, owners)
-        # Known to be shared: one entry tells the other tasks, the rest need no answer.
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
-        first = first[np.argsort(owners[first], kind="stable")]  # documents in order pack well
-        order, present, cuts = _by_shard(hashes[first], shards)
-        packer = zstandard.ZstdCompressor(level=1)
-        docs = [packer.compress(x) for x in _blobs(owners[first[order]], cuts).to_pylist()]
-        yield pa.record_batch({
-            "shard": present, "known": np.zeros(len(present), bool), "hashes": _blobs(hashes[first[order]], cuts), "docs": pa.array(docs, pa.binary()),
-        })
-        mine = np.argsort(owners[shared], kind="stable")
-        ids, at = np.unique(owners[shared][mine], return_index=True)
-        yield pa.record_batch({
-            "shard": ids % shards, "known": np.ones(len(ids), bool), "hashes": _blobs(hashes[shared][mine], np.append(at, len(mine))),
-            "docs": pa.array([x.tobytes() for x in ids.astype("<i8")], pa.binary()),
-        })
+        # Known to be shared: one entry tells the other tasks, the rest need no answer and go to their documents' bucket.
+        first = np.append(True, hashes[1:] != hashes[:-1])
+        for known, groups, use in (False, _shard(hashes, shards), first), (True, owners % shards, shared):
+            rows = _packed_by(groups[use], hashes[use], owners[use])
+            yield pa.record_batch({"known": np.full(len(rows["shard"]), known), **rows})
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -132,17 +141,19 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
             yield from sent(*map(np.concatenate, zip(*held)))
 
     def compare(shard: pa.Table) -> pa.Table:
-        known, asked = shard.filter(shard["known"]), shard.filter(pc.invert(shard["known"]))
-        unpacker = zstandard.ZstdDecompressor()
-        docs = b"".join(unpacker.decompress(x) for x in asked["docs"].to_pylist())
-        hashes, owners, shared = _several(_joined(asked["hashes"], "<u8"), np.frombuffer(docs, "<i8"))
-        mine = np.argsort(owners[shared], kind="stable")
-        ids, at = np.unique(owners[shared][mine], return_index=True)
-        found = pa.table({"doc_id": ids, "anchors": _blobs(hashes[shared][mine], np.append(at, len(mine)))})
-        return pa.concat_tables([found, pa.table({"doc_id": _joined(known["docs"], "<i8"), "anchors": known["hashes"]})])
+        hashes, owners, shared = _several(*_unpacked(shard.filter(pc.invert(shard["known"]))))
+        found = pa.table(_packed_by(owners[shared] % shards, hashes[shared], owners[shared]))
+        return pa.concat_tables([found, shard.filter(shard["known"]).select(found.column_names)]).rename_columns(["bucket", "hashes", "docs"])
+
+    def by_document(bucket: pa.Table) -> pa.Table:
+        hashes, owners = _unpacked(bucket)
+        order = np.argsort(owners, kind="stable")
+        ids, at = np.unique(owners[order], return_index=True)
+        return pa.table({"doc_id": ids, "anchors": _blobs(hashes[order], np.append(at, len(order)))})
 
-    found = docs.select("doc_id", "text").mapInArrow(collect, "shard long, known boolean, hashes binary, docs binary")
-    return written(found.groupBy("shard").applyInArrow(compare, "doc_id long, anchors binary"), "shared_anchors")
+    found = docs.select("doc_id", "text").mapInArrow(collect, "known boolean, shard long, hashes binary, docs binary")
+    shared = written(found.groupBy("shard").applyInArrow(compare, "bucket long, hashes binary, docs binary"), "shared_anchors")
+    return shared.groupBy("bucket").applyInArrow(by_document, "doc_id long, anchors binary")
 
 
 def maximal_repeats(data: np.ndarray, starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -209,9 +220,9 @@ def spans_in_shard(shard: pa.Table, length: int, shards: int) -> pa.Table:
     size_of_group = np.diff(np.flatnonzero(np.concatenate([[True], hashes[lead][1:] != hashes[lead][:-1], [True]])))
     several = lead[np.repeat(size_of_group > 1, size_of_group)]
     windows = sizes[several] - length + 1
-    context = np.repeat(several, windows)
-    begins = (ends - sizes)[context]
-    suffixes = begins + np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
+    context = np.repeat(several.astype(np.int32), windows)
+    begins = ends - sizes
+    suffixes = begins[context] + np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
     _, same, times = np.unique(_range_hashes(text, suffixes, suffixes + length), return_inverse=True, return_counts=True)
     # A repeat's suffixes all begin with the same string, so the array can be made in parts that keep these together.
     recurs = np.flatnonzero(times[same] > 1)
@@ -224,7 +235,8 @@ def spans_in_shard(shard: pa.Table, length: int, shards: int) -> pa.Table:
         stop_row = int(edges[max(np.searchsorted(edges, row) + 1, np.searchsorted(edges, row + SUFFIXES, "right") - 1)])
         part = recurs[row:stop_row]
         row = stop_row
-        held_by, begin, suffix = context[part], begins[part], suffixes[part]
+        held_by, suffix = context[part].astype(np.int64), suffixes[part]
+        begin = begins[held_by]
         array, size, first, stop = maximal_repeats(data, suffix, begin, ends[held_by], length)
         if not len(first):
             continue
@@ -266,14 +278,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // BYTES_PER_SHARD + 1
-    shared = shared_anchors(docs, length, shards).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    shared = shared_anchors(docs, length, shards)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         sharing = (batch.filter(pc.is_valid(batch.column("anchors"))) for batch in batches)
         for rows, data, bounds in slices(sharing, size=SLICE):
             found = anchors(data, bounds, length)
-            known = [np.frombuffer(b"".join(x), "<u8") for x in rows.column("anchors").to_pylist()]
+            known = [np.frombuffer(x, "<u8") for x in rows.column("anchors").to_pylist()]
             cuts = np.searchsorted(found.owner, np.arange(len(known) + 1))
             use = np.concatenate([np.isin(found.hashes[a:b], x) for x, a, b in zip(known, cuts[:-1], cuts[1:])])
             hashes, first, last, owner = (x[use] for x in found)
