@@ -14,8 +14,16 @@ _OBJECT_START = r"\A[ \t\r\n]*\{"
 
 
 def parse_payload(text: Column) -> Column:
-    """Variant of the JSON text, or null when it does not parse."""
-    return F.try_parse_json(text)
+    """Variant of the JSON text, or null when it is not exactly one JSON value.
+
+    The parser ignores what follows the first value. So the text is parsed as
+    the first element of an array whose second is the text's own hash, which
+    is found there only if the text is one whole value.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == mark, F.try_variant_get(p, "$[0]", "variant"))
+    return F.transform(F.array(pair), whole)[0]  # bound to a variable, so that the text is parsed once
 
 
 def is_json_object(text: Column, parsed: Column | None = None) -> Column:
@@ -24,24 +32,33 @@ def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     return F.coalesce(parsed.isNotNull() & text.rlike(_OBJECT_START), F.lit(False))
 
 
-def _path(name: Column | str) -> Column:
+def _member(parsed: Column, name: Column | str) -> Column:
+    """The member called ``name`` as a variant; a path cannot hold every name, a map key can."""
     name = F.lit(name) if isinstance(name, str) else name
-    return F.concat(F.lit("$['"), name, F.lit("']"))
+    by_path = F.try_variant_get(parsed, F.concat(F.lit("$['"), F.replace(name, F.lit("'"), F.lit("")), F.lit("']")), "variant")
+    by_key = F.try_variant_get(parsed, F.lit("$"), "map<string,variant>")[name]
+    return F.when(F.contains(name, F.lit("'")), by_key).otherwise(by_path)
 
 
 def json_field_present(parsed: Column, name: Column | str) -> Column:
     """True when the object has a member called ``name`` (JSON null included)."""
-    return F.try_variant_get(parsed, _path(name), "variant").isNotNull()
+    return _member(parsed, name).isNotNull()
 
 
 def json_field_is_null(parsed: Column, name: Column | str) -> Column:
     """True when the member exists and holds JSON null."""
-    return F.is_variant_null(F.try_variant_get(parsed, _path(name), "variant"))
+    return F.is_variant_null(_member(parsed, name))
 
 
 def json_field_text(parsed: Column, name: Column | str) -> Column:
     """Member value as text: strings unquoted, numbers exact, null when absent or JSON null."""
-    return F.try_variant_get(parsed, _path(name), "string")
+    return F.try_variant_get(_member(parsed, name), F.lit("$"), "string")
+
+
+def json_field_integer_text(parsed: Column, name: Column | str) -> Column:
+    """Text of a member that is a string or a number written without fraction or exponent; else null."""
+    kind = F.schema_of_variant(_member(parsed, name))
+    return F.when(kind.isin("BIGINT", "STRING"), json_field_text(parsed, name))
 
 
 def is_delete_payload(text: Column, parsed: Column | None = None) -> Column:

@@ -18,9 +18,9 @@ from logweave.functions.integers import int64_or_null
 from logweave.functions.json import (
     is_delete_payload,
     is_json_object,
+    json_field_integer_text,
     json_field_is_null,
     json_field_present,
-    json_field_text,
     parse_payload,
 )
 from logweave.operators.broadcast import broadcast_if_small
@@ -145,8 +145,7 @@ def range_decision(value: str = "record_value") -> Column:
     id_name = F.col("cfg_id_column")
     min_v = int64_or_null(F.col("cfg_min_id"))
     max_v = int64_or_null(F.col("cfg_max_id"))
-    id_text = json_field_text(parsed, id_name)
-    id_v = int64_or_null(id_text)
+    id_v = int64_or_null(json_field_integer_text(parsed, id_name))
 
     def out(status: str, decision: str, reason: str | None = None) -> Column:
         return F.struct(

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from fixtures import murmur2_model
 from logweave.functions.headers import last_header
 from logweave.functions.integers import int64_or_null
+from logweave.functions.json import is_delete_payload, is_json_object, json_field_integer_text, json_field_is_null, json_field_present, parse_payload
 from logweave.functions.murmur import kafka_partition, murmur2
 from logweave.functions.regex import first_matching_rule, full_match, route_topic
 from logweave.plans.messages import BUILTIN_RULES
+from logweave.session import configure
 
 
 def _one(spark, values, fn):
@@ -68,3 +70,23 @@ def test_last_header_wins(spark):
     )
     got = [r[0] for r in df.select(last_header("headers", "__source_table")).collect()]
     assert got == ["B", None]
+
+
+def test_only_one_whole_json_object_counts(spark):
+    configure(spark)
+    # Payloads made up for the test, most of them malformed on purpose.
+    values = ['{"a":1}', ' {"a":1}\n', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1,"a":2}', "[1]", "", "{", None]
+    assert _one(spark, values, is_json_object) == [True, True, False, False, False, True, False, False, False, False]
+    assert _one(spark, ['{"__op":"d"}', '{"__op":"d"} trailing'], is_delete_payload) == [True, False]
+
+
+def test_json_members_by_any_name(spark):
+    configure(spark)
+    ids = ['{"id":5}', '{"id":"-7"}', '{"id":5.0}', '{"id":5e0}', '{"id":true}', '{"id":null}', "{}"]
+    assert _one(spark, ids, lambda c: json_field_integer_text(parse_payload(c), "id")) == ["5", "-7", None, None, None, None, None]
+    for name in ("it's", "it's \\\"it\\\""):
+        key = name.replace('\\"', '"')
+        texts = ['{"%s":12}' % name, '{"%s":null}' % name, '{"its":1}']
+        assert _one(spark, texts, lambda c: json_field_integer_text(parse_payload(c), F.lit(key))) == ["12", None, None]
+        assert _one(spark, texts, lambda c: json_field_present(parse_payload(c), F.lit(key))) == [True, True, False]
+        assert _one(spark, texts, lambda c: json_field_is_null(parse_payload(c), F.lit(key)))[:2] == [False, True]
