@@ -69,6 +69,20 @@ def test_mirror_restarts_without_loss_or_repeats(spark, tmp_path, root):
     assert _same(back, messages.topic_mirror_job(spark, root)) > 0
 
 
+def test_mirror_keeps_records_that_arrive_days_late(spark, tmp_path, root):
+    stream_settings(spark, rocksdb=True)
+    path = f"{root}/text_messages.parquet"
+    msgs = spark.read.parquet(path).withColumn("_t", F.unix_micros("ingest_ts"))
+    cut = _cuts(spark, path)[0]
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for piece in (_piece(msgs, cut, None), _piece(msgs, None, cut), _piece(msgs, cut, None)):  # newer, older, newer again
+        piece.coalesce(1).write.mode("append").parquet(source)
+        topics.start_topic_mirror(topic_stream(spark, source), out, ckpt)
+    back = read_topics(spark, out, messages.MIRROR_SCHEMA).select(
+        "topic", "partition_id", "log_offset", "out_topic", "msg_key", "message", "event_ts")
+    assert _same(back, messages.topic_mirror_job(spark, root)) > 0
+
+
 def test_delayed_feed_keeps_buffer_and_clock_across_restart(spark, tmp_path, root):
     path = f"{root}/card_transactions.parquet"
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
