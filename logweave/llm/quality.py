@@ -3,7 +3,8 @@
 Text that compresses far better than prose is repetitive; text that hardly
 compresses is noise. Both are judged by zstandard ratios of the whole document
 and of fixed chunks, against limits that depend on length, since short texts
-never compress well.
+never compress well, and on the script, since UTF-8 spends one to four bytes on
+a character. Text full of marks between its words is no prose either.
 """
 
 from __future__ import annotations
@@ -21,21 +22,25 @@ from logweave.llm.text_arrays import SPACE, RangeHasher, runs, slices, words
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
+MAX_SYMBOL_PERCENT = 30  # of the number of words; tables in technical prose stay below it
 CHUNK_BYTES = 2048
 
-# Compressed size over size that prose of a given length has: from so many
-# bytes on, a lower and an upper limit.
+# From so many bytes on: the least compressed bytes for each character, and the most for each byte.
+# The floors lie below licences and other formal prose, which repeat their terms a lot.
 BANDS = (
-    (0, 0.50, 1.60),
-    (250, 0.50, 0.85),
-    (500, 0.48, 0.78),
-    (1000, 0.455, 0.68),
-    (2000, 0.44, 0.60),
-    (4000, 0.42, 0.55),
-    (8000, 0.40, 0.52),
-    (16000, 0.375, 0.50),
-    (64000, 0.33, 0.48),
+    (0, 0.40, 1.60),
+    (250, 0.40, 0.85),
+    (500, 0.38, 0.78),
+    (1000, 0.35, 0.68),
+    (2000, 0.33, 0.60),
+    (4000, 0.31, 0.55),
+    (8000, 0.29, 0.52),
+    (16000, 0.27, 0.50),
+    (64000, 0.22, 0.48),
 )
+WIDE = 1.5  # bytes a character from which a text counts as one in a script of several bytes
+WIDE_FLOOR = 1.4  # such characters cost more each, up to a whole syllable or word
+WIDE_ROOF = 0.2  # and large alphabets hardly compress
 MAX_BAD_CHUNKS = 0.25  # share of a document's full chunks that may lie outside the band of their length
 
 _STATS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long"}
@@ -94,24 +99,26 @@ def text_statistics(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarra
     }
 
 
-def band(size: int) -> tuple[float, float]:
-    """The limits of compressed size over size for a text of ``size`` bytes."""
-    return next((low, high) for least, low, high in reversed(BANDS) if size >= least)
+def fits_band(packed: int, text: bytes) -> bool:
+    """Whether a text that compresses to ``packed`` bytes lies within the limits of its length and script."""
+    low, high = next((low, high) for least, low, high in reversed(BANDS) if len(text) >= least)
+    characters = max(1, len(text.decode("utf-8", "ignore")))
+    if len(text) >= WIDE * characters:
+        low, high = low * WIDE_FLOOR, high + WIDE_ROOF
+    return low * characters <= packed <= high * len(text)
 
 
 def compression(packer: zstandard.ZstdCompressor, text: bytes) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of its full chunks outside their band, and the verdict."""
     if not text:
         return 0.0, 0.0, False
-    ratio = len(packer.compress(text)) / len(text)
-    low, high = band(len(text))
+    packed = len(packer.compress(text))
     chunks = len(text) // CHUNK_BYTES
     bad = 0.0
     if chunks > 1:
-        floor, roof = band(CHUNK_BYTES)
-        parts = (len(packer.compress(text[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES])) / CHUNK_BYTES for k in range(chunks))
-        bad = sum(not floor <= x <= roof for x in parts) / chunks
-    return ratio, bad, low <= ratio <= high and bad <= MAX_BAD_CHUNKS
+        parts = (text[k * CHUNK_BYTES:(k + 1) * CHUNK_BYTES] for k in range(chunks))
+        bad = sum(not fits_band(len(packer.compress(x)), x) for x in parts) / chunks
+    return packed / len(text), bad, fits_band(packed, text) and bad <= MAX_BAD_CHUNKS
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
@@ -121,7 +128,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     one row per input row with the counts, ``base_failed`` (under 50 words, or
     over half of the words in repeated 3-word windows), the whole-document
     ``ratio``, the share ``bad_chunks`` of 2 KB chunks outside their band, and
-    ``kept``. Null and empty texts have counts of 0 and are not kept.
+    ``kept``, which also needs at most 30 symbols for every 100 words. Null and empty texts have counts of 0 and are not kept.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +137,12 @@ def quality_rules(docs: DataFrame) -> DataFrame:
             stats = text_statistics(data, bounds)
             n, repeats = stats["n_words"], stats["n_repeat_words"]
             failed = (n < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n)
+            marked = 100 * stats["n_symbols"] > MAX_SYMBOL_PERCENT * n
             raw = data.tobytes()
             ratio, bad, fits = zip(*(compression(packer, raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:])))
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id").cast(pa.int64()), **{k: stats[k].astype(np.int64) for k in _STATS},
-                "base_failed": failed, "ratio": np.array(ratio), "bad_chunks": np.array(bad), "kept": ~failed & np.array(fits),
+                "base_failed": failed, "ratio": np.array(ratio), "bad_chunks": np.array(bad), "kept": ~failed & ~marked & np.array(fits),
             })
 
     return docs.select("doc_id", "text").mapInArrow(judge, _SCHEMA)
@@ -154,7 +162,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
         for rows, data, bounds in slices(batches):
             stats = text_statistics(data, bounds)
             n, repeats = stats["n_words"], stats["n_repeat_words"]
-            good = (n >= MIN_WORDS) & (100 * repeats <= MAX_REPEAT_PERCENT * n)
+            good = (n >= MIN_WORDS) & (100 * repeats <= MAX_REPEAT_PERCENT * n) & (100 * stats["n_symbols"] <= MAX_SYMBOL_PERCENT * n)
             for i in np.flatnonzero(good):
                 good[i] = compression(packer, data[bounds[i]:bounds[i + 1]].tobytes())[2]
             yield rows.filter(pa.array(good))

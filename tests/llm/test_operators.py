@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -123,6 +124,18 @@ def test_quality_rules_keep_prose_and_reject_repetition_and_noise(spark):
     assert found[5].n_repeat_words == 0 and found[2].n_repeat_words == 400
 
 
+def test_quality_rules_keep_real_prose_in_several_scripts(spark):
+    """A licence, the opening of a novel and declarations of rights, against the same sentence over and over and marked-up words."""
+    texts = [path.read_text("utf-8") for path in sorted(Path(__file__).with_name("texts").glob("*.txt"))]
+    pick = random.Random(3)
+    syllables = ["".join(pick.choices("etaoinshrdlu", k=pick.randint(2, 9))) for _ in range(900)]
+    poor = [texts[-1][:90] * 40, " | ".join(syllables[:400]), " ".join(x + "$$$" for x in syllables)]
+    rows = spark.createDataFrame(list(enumerate(texts + poor)), "doc_id long, text string")
+    expected = [True] * len(texts) + [False] * len(poor)
+    assert [r.kept for r in quality.quality_rules(rows).orderBy("doc_id").collect()] == expected
+    assert quality.keep_quality(spark, rows, "").count() == len(texts) == 4
+
+
 def test_toxicity_finds_held_out_rows(spark):
     """Made-up insults mark the toxic rows."""
     pick = random.Random(2)
