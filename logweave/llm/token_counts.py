@@ -4,12 +4,14 @@ The last token of a prefix's encoding is the one vocabulary entry that ends
 there and follows the encoding of the shorter prefix without merging into it.
 So one pass over a piece gives the count at each of its bytes. Pieces and their
 beginnings recur, so their counts are kept: a document costs one lookup per
-piece, and a new piece only the bytes after the longest beginning met before. Questions such
+piece, and a new piece only the bytes after the longest beginning met before. A long
+piece is counted anew each time, in memory that grows with its length only. Questions such
 as "how much of this text fits into 512 tokens" are read off the stored counts.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +24,7 @@ from logweave.llm.bpe import Vocabulary, encoding, ranks, read_vocabulary, token
 
 TOKEN_LIMIT = 512
 KEPT_PIECES = 400_000  # pieces and prefixes whose counts a worker keeps; others are counted again when met
+KEPT_BYTES = 64  # of the longest piece or prefix kept
 
 # The split pattern of the vocabulary, with white space as its library defines it.
 _PIECES = regex.compile(
@@ -39,7 +42,7 @@ class PrefixCounter:
         self._special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self._longest = max(map(len, self._ranks))
         self._follows: dict[tuple[bytes, bytes], bool] = {}
-        self._prefixes: dict[bytes, tuple[int, bytes]] = {}  # count and last token of each prefix met
+        self._prefixes: dict[bytes, tuple[int, int]] = {}  # count and size of the last token of each short prefix met
         self._totals: dict[str, int] = {}
 
     def _may_follow(self, left: bytes, right: bytes) -> bool:
@@ -51,30 +54,26 @@ class PrefixCounter:
             known = self._follows[left, right] = self._coder._encode_single_piece(left + right) == [self._ranks[left], self._ranks[right]]
         return known
 
-    def piece_prefixes(self, piece: bytes) -> list[int]:
+    def piece_prefixes(self, piece: bytes) -> array:
         """Token counts of ``piece[:0]``, ``piece[:1]``, ... up to the whole piece."""
-        self._reach(piece)
-        return [0, *(self._prefixes[piece[:end]][0] for end in range(1, len(piece) + 1))]
-
-    def _reach(self, piece: bytes) -> int:
-        """Extend the stored prefixes up to the whole piece; its token count."""
-        known = len(piece)
+        known = min(len(piece), KEPT_BYTES)
         while known and piece[:known] not in self._prefixes:
             known -= 1
-        counts, last = [0], [b""]
+        counts, sizes = array("i", [0]), array("i", [0])  # by position: tokens up to there, and bytes of the last one
         for end in range(1, known + 1):
-            count, token = self._prefixes[piece[:end]]
+            count, size = self._prefixes[piece[:end]]
             counts.append(count)
-            last.append(token)
+            sizes.append(size)
         for end in range(known + 1, len(piece) + 1):
             for start in range(max(0, end - self._longest), end):
                 token = piece[start:end]
-                if token in self._ranks and (not start or self._may_follow(last[start], token)):
+                if token in self._ranks and (not start or self._may_follow(piece[start - sizes[start]:start], token)):
                     counts.append(counts[start] + 1)
-                    last.append(token)
-                    self._prefixes[piece[:end]] = counts[end], token
+                    sizes.append(end - start)
+                    if end <= KEPT_BYTES:
+                        self._prefixes[piece[:end]] = counts[end], end - start
                     break
-        return counts[-1]
+        return counts
 
     def _learn(self, piece: str) -> int:
         """Count a piece not met before, or forgotten since."""
@@ -83,7 +82,9 @@ class PrefixCounter:
         if len(self._prefixes) >= KEPT_PIECES:
             self._prefixes.clear()
         raw = piece.encode()
-        total = self._totals[piece] = 1 if raw in self._ranks else self._reach(raw)
+        total = 1 if raw in self._ranks else self.piece_prefixes(raw)[-1]
+        if len(raw) <= KEPT_BYTES:
+            self._totals[piece] = total
         return total
 
     def _plain(self, text: str) -> tuple[list[str], list[int]]:

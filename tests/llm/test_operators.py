@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -68,7 +69,19 @@ def test_prefix_counts_are_those_of_each_prefix():
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     for word in (" international", "aaaaaaaaaaaaaaaa", "thatouthe"):
         expected = [len(library.encode(word[:k], add_special_tokens=False).ids) for k in range(len(word) + 1)]
-        assert counter.piece_prefixes(word.encode()) == expected
+        assert list(counter.piece_prefixes(word.encode())) == expected
+
+
+def test_memory_for_a_long_piece_grows_with_its_length():
+    counter = token_counts.PrefixCounter(read_vocabulary(None, tokenizer_file("byte_bpe_50k.json")))
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    text = "".join(random.Random(5).choices("etaoinshrdlu", k=8000))
+    tracemalloc.start()
+    _, counts = counter.pieces(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(counts) == len(library.encode(text, add_special_tokens=False).ids)
+    assert peak < 1000 * len(text)
 
 
 def test_decoding_returns_the_same_bytes(docs):
