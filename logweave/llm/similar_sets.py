@@ -28,6 +28,7 @@ from logweave.llm.text_arrays import LOWER, RangeHasher, mix, runs, slices, word
 
 FEW_DIFFERENCES = 12  # up to so many, signatures choose two cells of three; beyond, one of two
 GROUP_SIZE = 4000  # sets compared in one task; larger groups are cut into parts
+GROUP_SHINGLES = 2_000_000  # n-grams of these sets together; long texts make more parts
 
 
 class Layout(NamedTuple):
@@ -175,6 +176,16 @@ def group_links(groups: DataFrame, texts: DataFrame, n: int, percent: int) -> Da
     return groups.join(texts, "set_key").groupBy("leader", "part", "other").applyInArrow(link, "u long, v long")
 
 
+def dealt_to_parts(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``members`` (``set_key``, ``leader``) with the ``part`` of each and the number of ``parts`` of its group.
+
+    ``sizes`` has the ``n_shingles`` of each ``set_key``. Parts are bounded by their sets and by the n-grams of these.
+    """
+    enough = F.greatest(F.count("*") / GROUP_SIZE, F.sum("n_shingles") / GROUP_SHINGLES)
+    parts = members.join(sizes, "set_key").groupBy("leader").agg(F.ceil(enough).alias("parts"))
+    return members.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("set_key"), "parts"))
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links between those whose n-gram sets overlap by ``percent`` or more.
 
@@ -188,12 +199,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     found = found.select("set_key", F.min("set_key").over(Window.partitionBy("signature")).alias("leader"))
     members = written(found.where("leader <> set_key").distinct(), "group_members")
     every = members.select("set_key").unionAll(members.select("leader")).distinct()
-    holders = keys.join(every, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = written(docs.select("doc_id", "text").join(holders, "doc_id").select("set_key", "text"), "similar_texts")
+    holders = keys.join(every, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    texts = written(docs.select("doc_id", "text").join(holders, "doc_id").select("set_key", "n_shingles", "text"), "similar_texts")
 
     # The leader joins every part of its group, which connects the parts.
-    parts = members.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    dealt = members.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("set_key"), "parts")).withColumn("other", F.col("part"))
+    dealt = dealt_to_parts(members, texts.select("set_key", "n_shingles")).withColumn("other", F.col("part"))
+    texts = texts.select("set_key", "text")
     leaders = dealt.select("leader", "part", "other").distinct().withColumn("set_key", F.col("leader"))
     groups = dealt.select("leader", "part", "other", "set_key").unionByName(leaders)
     links = written(group_links(groups, texts, n, percent), "similar_pairs")

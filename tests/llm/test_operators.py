@@ -112,6 +112,13 @@ def test_large_groups_are_compared_across_their_parts(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in similar_sets.similar_documents(docs, 3, 60).collect()} == whole
 
 
+def test_groups_of_long_texts_are_cut_by_their_ngrams(spark):
+    members = spark.range(1, 401).select(F.col("id").alias("set_key"), F.lit(0).cast("long").alias("leader"))
+    sizes = members.select("set_key", F.lit(16_000).cast("long").alias("n_shingles"))
+    largest = similar_sets.dealt_to_parts(members, sizes).groupBy("part").count().agg(F.max("count")).first()[0]
+    assert largest * 16_000 < 2 * similar_sets.GROUP_SHINGLES
+
+
 def test_repeats_equal_a_search_of_every_string(docs):
     earlier, expected = {}, {}
     for k, text, *_ in odd_rows():
