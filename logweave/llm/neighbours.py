@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.staging import written
+
 SAMPLE_ROWS = 20_000  # rows that centroids and visits are fitted on
 SAMPLE_QUERIES = 400
 COVERAGE = 0.98  # share of the sample queries' true neighbours that the visited lists must hold
@@ -108,6 +110,19 @@ def _matrix(blobs: pa.ChunkedArray, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(blobs.to_pylist()), "<f8").reshape(-1, width)
 
 
+def _part(salt: int, parts: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id", F.lit(salt)), parts)
+
+
+def _every(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+
+
+def list_parts(dealt: DataFrame, size: int) -> DataFrame:
+    """``list`` and the number of ``parts`` it is cut into, so that each has about ``size`` vectors at most."""
+    return dealt.groupBy(F.col("visited")[0].alias("list")).agg(F.ceil(F.count("*") / size).alias("parts"))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 5) -> DataFrame:
     """The nearest rows of ``vectors`` (``vec_id``, ``embedding``) for each row where ``is_query`` holds.
 
@@ -129,22 +144,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 5
             at, found = usable(batch.column("embedding"), width)
             closeness = _unit(found) @ index.centroids.T if len(found) else np.zeros((0, len(index.centroids)))
             visited = np.argsort(-closeness, 1, kind="stable")[:, :index.visits].astype(np.int32)
+            asks = batch.column("asks").take(pa.array(at))
             yield pa.record_batch({
-                "vec_id": batch.column("vec_id").take(pa.array(at)).cast(pa.int64()), "asks": batch.column("asks").take(pa.array(at)),
+                "vec_id": batch.column("vec_id").take(pa.array(at)).cast(pa.int64()), "asks": asks,
                 "vector": pa.array([x.tobytes() for x in found.astype("<f8")], pa.binary()),
-                "visited": pa.array(list(visited), pa.list_(pa.int32())),
+                "visited": pa.array([x if ask else x[:1] for x, ask in zip(visited, asks.to_pylist())], pa.list_(pa.int32())),
             })
 
-    dealt = vectors.mapInArrow(deal, "vec_id long, asks boolean, vector binary, visited array<int>")
+    dealt = written(vectors.mapInArrow(deal, "vec_id long, asks boolean, vector binary, visited array<int>"), "dealt_vectors")
     # Both sides are cut into parts, so neither a full list nor many queries make a large group.
-    parts = max(1, -(-rows // CANDIDATES_PER_TASK // len(index.centroids)))
-    query_parts = max(1, -(-rows // QUERIES_PER_TASK // 50))
-    part = lambda salt, n: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    candidates = dealt.select("vec_id", "vector", F.col("visited")[0].alias("list"), part(1, parts).alias("part")).withColumn("query_part", every(query_parts))
+    parts = F.broadcast(list_parts(dealt, CANDIDATES_PER_TASK))  # one row for each centroid
+    query_parts = F.lit(max(1, -(-dealt.where("asks").count() // QUERIES_PER_TASK))).cast("long")
+    candidates = dealt.select("vec_id", "vector", F.col("visited")[0].alias("list")).join(parts, "list").select(
+        "vec_id", "vector", "list", _part(1, F.col("parts")).alias("part"), _every(query_parts).alias("query_part")
+    )
     queries = dealt.where("asks").select(
-        "vec_id", "vector", F.explode("visited").alias("list"), part(2, query_parts).alias("query_part")
-    ).withColumn("part", every(parts))
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode("visited").alias("list"), _part(2, query_parts).alias("query_part")
+    ).join(parts, "list").select("query_id", "query", "list", _every(F.col("parts")).alias("part"), "query_part")
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
@@ -153,8 +169,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 5
             ids, originals = candidates["vec_id"].to_numpy()[order], _matrix(candidates["vector"], width)[order]
             lengths = np.sqrt((originals**2).sum(1))
             rotated = (_unit(originals) @ index.rotation).astype(np.float32)
-            asked = _matrix(queries["vector"], width)
-            for query_id, query, turned in zip(queries["vec_id"].to_pylist(), asked, (_unit(asked) @ index.rotation).astype(np.float32)):
+            asked = _matrix(queries["query"], width)
+            for query_id, query, turned in zip(queries["query_id"].to_pylist(), asked, (_unit(asked) @ index.rotation).astype(np.float32)):
                 left = scan(turned, rotated, neighbours + 1)  # one more, for the query itself
                 left = left[ids[left] != query_id]
                 score = (originals[left] * query).sum(1) / (lengths[left] * np.sqrt((query**2).sum()))

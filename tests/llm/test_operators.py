@@ -178,6 +178,18 @@ def test_neighbours_reach_the_true_ones(spark):
     assert len({(r.query_id, r.vec_id) for r in found} & true) >= 0.9 * len(true) and len(found) == len(true)
 
 
+def test_each_list_has_parts_for_its_own_size(spark):
+    dealt = spark.range(1000).select(F.array(F.when(F.col("id") < 900, 0).otherwise(F.col("id") % 10 + 1)).alias("visited"))
+    assert {r.list: r.parts for r in neighbours.list_parts(dealt, 100).collect()} == {0: 9, **{k: 1 for k in range(1, 11)}}
+
+
+def test_neighbours_in_one_full_list(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CANDIDATES_PER_TASK", 64)
+    rows = [(k, [1.0, 2.0, 3.0] if k % 3 else [float(k), 1.0, -5.0]) for k in range(600)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 100).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 4), (4, 5), (5, 7)]
+
+
 def test_training_order_is_a_permutation_that_can_be_resumed(docs, tmp_path):
     for size in (1, 2, 3, 100, 4097):
         assert sorted(training_order.permute(np.arange(size), size, 9)) == list(range(size))
