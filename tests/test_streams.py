@@ -11,7 +11,7 @@ import oracle
 from logweave.plans import cdc, flights, messages, payments, reference_sql, requests
 from logweave.sources.sinks import read_topics
 from logweave.streaming import stateful, topics
-from logweave.streaming.runner import close_input, control_stream, stream_settings, topic_stream
+from logweave.streaming.runner import close_input, control_stream, stream_settings, table_stream, topic_stream
 
 PARTS = 3
 
@@ -83,6 +83,21 @@ def test_mirror_keeps_records_that_arrive_days_late(spark, tmp_path, root):
     assert _same(back, messages.topic_mirror_job(spark, root)) > 0
 
 
+def test_enrichment_keeps_payments_that_arrive_days_late(spark, tmp_path, root):
+    stream_settings(spark, rocksdb=True)
+    path, source = f"{root}/card_transactions.parquet", str(tmp_path / "in")
+    assigned, out = str(tmp_path / "assigned"), str(tmp_path / "out")
+    stateful.start_payment_lookups(*(table_stream(spark, root, x) for x in ("card_transactions", "credit_cards", "store_updates")),
+                                   assigned, str(tmp_path / "lookups"))
+    pays = spark.read.parquet(path).withColumn("_t", F.unix_micros("ingest_ts"))
+    cut = _cuts(spark, path)[0]
+    for piece in (_piece(pays, cut, None), _piece(pays, None, cut)):  # newer, then older
+        piece.coalesce(1).write.mode("append").parquet(source)
+        stateful.start_enrichment_joins(topic_stream(spark, source), topic_stream(spark, assigned), out, str(tmp_path / "joins"))
+    back = read_topics(spark, out, payments.FINANCE_SCHEMA).select(*payments.ENRICHED)
+    assert _same(back, payments.transaction_enrichment_job(spark, root)) > 0
+
+
 def test_delayed_feed_keeps_buffer_and_clock_across_restart(spark, tmp_path, root):
     path = f"{root}/card_transactions.parquet"
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
