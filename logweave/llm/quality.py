@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,6 +164,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
             stats = text_statistics(data, bounds)
             n, repeats = stats["n_words"], stats["n_repeat_words"]
             good = (n >= MIN_WORDS) & (100 * repeats <= MAX_REPEAT_PERCENT * n) & (100 * stats["n_symbols"] <= MAX_SYMBOL_PERCENT * n)
+            good &= pc.is_valid(rows.column("doc_id")).to_numpy(zero_copy_only=False)
             for i in np.flatnonzero(good):
                 good[i] = compression(packer, data[bounds[i]:bounds[i + 1]].tobytes())[2]
             yield rows.filter(pa.array(good))

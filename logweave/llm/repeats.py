@@ -130,7 +130,8 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for rows, data, bounds in slices(batches, size=SLICE):
+        named = (batch.filter(pc.is_valid(batch.column("doc_id"))) for batch in batches)
+        for rows, data, bounds in slices(named, size=SLICE):
             found = anchors(data, bounds, length)
             held.append((found.hashes, rows.column("doc_id").to_numpy()[found.owner]))
             count += len(found.hashes)
@@ -329,7 +330,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes`` before the cut, ``n_removed``, ``n_spans`` (the runs cut out), ``kept`` (the
     remaining bytes, joined) and ``rest``, a struct of the other columns of ``docs``. Null and empty texts have no bytes.
-    ``doc_id`` must be unique and not null.
+    A ``doc_id`` must be unique, or null: such rows have no place in the order, so they stay whole and cut nothing elsewhere.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("none")]
     docs = docs.select("doc_id", "text", F.struct(*others).alias("rest"))

@@ -119,6 +119,13 @@ def test_groups_of_long_texts_are_cut_by_their_ngrams(spark):
     assert largest * 16_000 < 2 * similar_sets.GROUP_SHINGLES
 
 
+def test_documents_without_id_stay_whole_and_cut_nothing(spark):
+    passage = "".join(random.Random(6).choices("etaoin shrdlu", k=200))
+    rows = [(None, passage), (2, passage + " two"), (None, passage), (1, passage)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, 0), (2, 200)]
+
+
 def test_repeats_equal_a_search_of_every_string(docs):
     earlier, expected = {}, {}
     for k, text, *_ in odd_rows():
@@ -154,6 +161,7 @@ def test_quality_rules_keep_real_prose_in_several_scripts(spark):
     expected = [True] * len(texts) + [False] * len(poor)
     assert [r.kept for r in quality.quality_rules(rows).orderBy("doc_id").collect()] == expected
     assert quality.keep_quality(spark, rows, "").count() == len(texts) == 4
+    assert quality.keep_quality(spark, rows.withColumn("doc_id", F.expr("nullif(doc_id, 0)")), "").count() == 3
 
 
 def test_toxicity_finds_held_out_rows(spark):
