@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from logweave.functions.murmur import kafka_partition
 from logweave.functions.regex import first_matching_rule as first_rule
 from logweave.operators.buffers import buffer_flush as flush_buffer
+from logweave.operators.rule_table import rule_in_force, rule_versions
 from logweave.session import configure, run_dir
 from logweave.sources.sinks import read_topics, write_topics
 from logweave.sources.topics import distinct_positions, load_table
@@ -80,6 +81,35 @@ def rule_keying_job(spark: SparkSession, root: str) -> DataFrame:
     return read_topics(spark, out, KEYED_SCHEMA).select(*POS, "new_key", "message")
 
 
+RULED_SCHEMA = T.StructType(
+    [f for f in KEYED_SCHEMA.fields if not f.name.startswith("out_")]
+    + [T.StructField("pattern", T.StringType())]
+    + [f for f in KEYED_SCHEMA.fields if f.name.startswith("out_")]
+)
+
+
+def run_rule_table_keying(msgs: DataFrame, rule_changes: DataFrame, out_path: str, source_topic: str = SOURCE_TOPIC,
+                          target_topic: str = "ruled.messages", partitions: int = TARGET_PARTITIONS) -> None:
+    """Entry point: key messages by the rules that ``rule_changes`` had in force when each arrived.
+
+    Written like ``run_rule_keying``, with the matching ``pattern`` beside the key.
+    """
+    rule = rule_in_force(F.col("message"), F.col("ingest_ts"), rule_versions(rule_changes))
+    keyed = msgs.where(F.col("topic") == F.lit(source_topic)).withColumn("rule", rule).select(
+        *POS, F.coalesce(F.col("rule.rule_id").cast("string"), F.lit(NO_RULE_KEY)).alias("new_key"), "message",
+        F.col("rule.pattern").alias("pattern"), F.lit(target_topic).alias("out_topic"),
+    )
+    keyed = keyed.withColumn("out_partition", kafka_partition(F.col("new_key"), partitions))
+    write_topics(keyed, out_path, ["out_topic", "out_partition"], ["partition_id", "log_offset"])
+
+
+def rule_table_keying(spark: SparkSession, root: str) -> DataFrame:
+    """Messages keyed by the first rule that was in force on their arrival and matches, as written to the target topic."""
+    out = run_dir(spark, "rule_table_keying")
+    run_rule_table_keying(messages(spark, root), load_table(spark, root, "rule_changes"), out)
+    return read_topics(spark, out, RULED_SCHEMA).select(*POS, "new_key", "pattern", "message")
+
+
 def first_matching_rule(spark: SparkSession, root: str) -> DataFrame:
     """Per message, the id of the first matching rule of the extended list, or null."""
     m = messages(spark, root)
