@@ -34,7 +34,7 @@ from logweave.operators.cdc import (
 from logweave.operators.scan import prefix_scan, time_bucket
 from logweave.session import configure, run_dir
 from logweave.sources.global_table import table_as_of, table_final_state
-from logweave.sources.sinks import read_topics, write_topics
+from logweave.sources.sinks import read_topics, write_in_log_order
 from logweave.sources.topics import distinct_positions, load_table
 
 # Data topics of the change log and the rename that moves them to
@@ -84,8 +84,11 @@ def shard_filter(
     Columns: the position, ``emit_pos``, ``out_topic``, ``record_key``,
     ``record_value``, ``status`` (keep or quarantine) and ``reason``. Kept
     deletes are followed by a tombstone (emit_pos 1). Dropped records vanish.
+
+    Records are judged where they are read. Only what is left is shuffled, to
+    remove re-read copies, which are equal in every column.
     """
-    records = data_records(changes, pattern, ["record_key", "record_value", "headers", "ingest_ts"])
+    records = changes.where(full_match(F.col("topic"), pattern))
     judged = judge_records(records, configs, fields, as_of_arrival=True)
     judged = judged.where(F.col("verdict.status") != F.lit("drop")).select(
         *POSITION,
@@ -96,7 +99,7 @@ def shard_filter(
         F.col("verdict.status").alias("status"),
         F.col("verdict.reason").alias("reason"),
         (F.col("is_delete") & (F.col("verdict.status") == F.lit(KEEP))).alias("_tomb"),
-    )
+    ).distinct()
     return expand_tombstones(judged, F.col("_tomb")).drop("_tomb")
 
 
@@ -111,15 +114,15 @@ def run_cdc_shard_filter(
     """Entry point: filter, route and quarantine in one pass over the change log.
 
     Output: ``out_path/sink=topic/route=<out_topic>/`` for kept records and
-    ``out_path/sink=quarantine/route=<reason>/`` for quarantined ones. Rows are
-    sorted by source position and emit_pos inside every file, so each
-    tombstone directly follows its delete.
+    ``out_path/sink=quarantine/route=<reason>/`` for quarantined ones. Files are
+    in order of source position and emit_pos, so each tombstone directly
+    follows its delete.
     """
     emitted = shard_filter(changes, configs, pattern, replacement, fields)
     routed = emitted.withColumn(
         "sink", F.when(F.col("status") == F.lit(QUARANTINE), F.lit("quarantine")).otherwise(F.lit("topic"))
     ).withColumn("route", F.when(F.col("sink") == F.lit("topic"), F.col("out_topic")).otherwise(F.col("reason")))
-    write_topics(routed.drop("status"), out_path, ["sink", "route"], POSITION + ["emit_pos"])
+    write_in_log_order(routed.drop("status"), out_path, ["sink", "route"], POSITION + ["emit_pos"])
 
 
 SHARD_OUTPUT = T.StructType(
@@ -301,14 +304,14 @@ def run_topic_router(changes: DataFrame, out_path: str, pattern: str = CDC_TOPIC
     """Entry point: move every topic matching ``pattern`` to its renamed topic, payloads untouched.
 
     Values stay opaque text; they are never parsed. One folder per out_topic;
-    rows keep source log order inside each file.
+    each source partition keeps its log order, and each log position counts once.
     """
-    recs = data_records(changes, pattern)
+    recs = changes.where(full_match(F.col("topic"), pattern))
     routed = recs.select(
         *POSITION, "record_key", "record_value", "headers", "event_ts",
         route_topic(F.col("topic"), pattern, replacement).alias("out_topic"),
     )
-    write_topics(routed, out_path, "out_topic", ["topic", "partition_id", "log_offset"])
+    write_in_log_order(routed, out_path, "out_topic", POSITION, drop_copies=True)
 
 
 def topic_router_job(spark: SparkSession, root: str) -> DataFrame:
@@ -343,9 +346,8 @@ def destination_by_headers(headers="headers"):
 def write_routed_topics(spark: SparkSession, root: str) -> DataFrame:
     """Every CDC record written to a topic chosen from its source headers, read back."""
     out = run_dir(spark, "routed_topics")
-    recs = distinct_positions(_changes(spark, root), POSITION)
-    routed = recs.select(*POSITION, "record_key", "record_value", destination_by_headers().alias("dest_topic"))
-    write_topics(routed, out, "dest_topic", POSITION)
+    routed = _changes(spark, root).select(*POSITION, "record_key", "record_value", destination_by_headers().alias("dest_topic"))
+    write_in_log_order(routed, out, "dest_topic", POSITION, drop_copies=True)
     back = read_topics(spark, out, ROUTED_BY_HEADER)
     return back.select(*POSITION, "dest_topic", "record_key", "record_value")
 

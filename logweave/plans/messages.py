@@ -17,7 +17,7 @@ from logweave.functions.regex import first_matching_rule as first_rule
 from logweave.operators.buffers import buffer_flush as flush_buffer
 from logweave.operators.rule_table import rule_in_force, rule_versions
 from logweave.session import configure, run_dir
-from logweave.sources.sinks import read_topics, write_topics
+from logweave.sources.sinks import read_topics, write_in_log_order
 from logweave.sources.topics import distinct_positions, load_table
 
 POS = ["topic", "partition_id", "log_offset"]
@@ -71,7 +71,7 @@ def run_rule_keying(msgs: DataFrame, out_path: str, source_topic: str = SOURCE_T
     keyed = keyed.withColumn("out_topic", F.lit(target_topic)).withColumn(
         "out_partition", kafka_partition(F.col("new_key"), partitions)
     )
-    write_topics(keyed, out_path, ["out_topic", "out_partition"], ["partition_id", "log_offset"])
+    write_in_log_order(keyed, out_path, ["out_topic", "out_partition"], ["partition_id", "log_offset"])
 
 
 def rule_keying_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +100,7 @@ def run_rule_table_keying(msgs: DataFrame, rule_changes: DataFrame, out_path: st
         F.col("rule.pattern").alias("pattern"), F.lit(target_topic).alias("out_topic"),
     )
     keyed = keyed.withColumn("out_partition", kafka_partition(F.col("new_key"), partitions))
-    write_topics(keyed, out_path, ["out_topic", "out_partition"], ["partition_id", "log_offset"])
+    write_in_log_order(keyed, out_path, ["out_topic", "out_partition"], ["partition_id", "log_offset"])
 
 
 def rule_table_keying(spark: SparkSession, root: str) -> DataFrame:
@@ -149,14 +149,15 @@ def mirror(msgs: DataFrame, source_topic: str, target_topic: str) -> DataFrame:
 
 
 def run_topic_mirror(msgs: DataFrame, out_path: str, source_topic: str = SOURCE_TOPIC, target_topic: str = SOURCE_TOPIC + ".copy") -> None:
-    """Entry point: copy ``source_topic`` to ``target_topic``, same partition, source order."""
-    write_topics(mirror(msgs, source_topic, target_topic), out_path, "out_topic", ["partition_id", "log_offset"])
+    """Entry point: copy ``source_topic`` to ``target_topic``, same partition, source order, each log position once."""
+    write_in_log_order(mirror(msgs, source_topic, target_topic), out_path, "out_topic", ["partition_id", "log_offset"], drop_copies=True)
 
 
 def topic_mirror_job(spark: SparkSession, root: str) -> DataFrame:
     """The message topic copied to its mirror topic, read back."""
     out = run_dir(spark, "mirror")
-    run_topic_mirror(messages(spark, root), out)
+    configure(spark)
+    run_topic_mirror(load_table(spark, root, "text_messages"), out)
     return read_topics(spark, out, MIRROR_SCHEMA).select(*POS, "out_topic", "msg_key", "message", "event_ts")
 
 

@@ -17,7 +17,7 @@ from logweave.operators.buffers import buffer_flush, parked_replay
 from logweave.operators.intervals import band_join
 from logweave.session import configure, run_dir
 from logweave.sources.formats import ReaderField, conform, read_avro, to_json_value, write_avro
-from logweave.sources.sinks import read_topics, write_fixed_topic, write_topics
+from logweave.sources.sinks import read_topics, write_fixed_topic, write_in_log_order, write_topics
 from logweave.sources.topics import distinct_positions, load_table, read_topic
 
 POS = ["partition_id", "log_offset"]
@@ -464,5 +464,5 @@ def write_store_topic(spark: SparkSession, root: str, topic: str = "stores.out")
     numbered = prefix_scan(s, ["partition_id"], [F.col("log_offset")], offset_bucket("log_offset", 1_000_000),
                            F.lit(1).cast("long"), "sum", "_n")
     rows = numbered.select("partition_id", (F.col("_n") - 1).alias("out_offset"), "record_key", "store_id", "name", "event_ts")
-    write_fixed_topic(rows, out, topic, ["partition_id", "out_offset"])
+    write_in_log_order(rows.withColumn("topic", F.lit(topic)), out, "topic", ["partition_id", "out_offset"])
     return read_topics(spark, out, STORE_OUT_SCHEMA).select("topic", "partition_id", "out_offset", "record_key", "store_id", "name", "event_ts")

@@ -21,14 +21,6 @@ def to_json_value(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
 
 
-def from_json_value(text: Column, schema: T.StructType, corrupt: str | None = None) -> Column:
-    """Parse JSON object text under a declared schema (permissive; unknown fields ignored)."""
-    opts = {"mode": "PERMISSIVE"}
-    if corrupt:
-        opts["columnNameOfCorruptRecord"] = corrupt
-    return F.from_json(text, schema, opts)
-
-
 def write_avro(df: DataFrame, path: str, avro_schema: dict[str, Any] | None = None) -> None:
     """Write Avro container files, optionally under an explicit Avro record schema."""
     w = df.write.mode("overwrite").format(AVRO_FORMAT)

@@ -38,6 +38,19 @@ def write_topics(
     )
 
 
+def write_in_log_order(df: DataFrame, path: str, topic_col: str | Sequence[str], position: Sequence[str], drop_copies: bool = False) -> None:
+    """Write ``df`` like ``write_topics``, with the records of each source partition in log order across files too.
+
+    ``position`` names the source position, most significant column first. Rows
+    are dealt to tasks by ranges of topic and position, so files of one source partition do
+    not overlap, and a long partition is still written by many tasks. ``drop_copies``
+    keeps one row per position and topic; it needs no shuffle of its own.
+    """
+    keys = list(dict.fromkeys([*([topic_col] if isinstance(topic_col, str) else topic_col), *position]))
+    ranged = df.repartitionByRange(*keys)
+    write_topics(ranged.dropDuplicates(keys) if drop_copies else ranged, path, topic_col, position)
+
+
 def write_fixed_topic(df: DataFrame, path: str, topic: str, order: Sequence[str] = ()) -> None:
     """Write every row of ``df`` to the single topic ``topic``."""
     write_topics(df.withColumn("topic", F.lit(topic)), path, "topic", order)
@@ -49,10 +62,3 @@ def read_topics(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     With the schema given, topic folder names are read back as text exactly.
     """
     return spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
-
-
-def schema_with(df: DataFrame, *partition_cols: str) -> T.StructType:
-    """Schema of ``df`` with the given columns moved last, as they come back from a partitioned read."""
-    fields = [f for f in df.schema.fields if f.name not in partition_cols]
-    moved = [f for name in partition_cols for f in df.schema.fields if f.name == name]
-    return T.StructType(fields + moved)
