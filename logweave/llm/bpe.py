@@ -21,6 +21,10 @@ import tiktoken
 from pyspark.sql import SparkSession
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same, with white space as the library defines it.
+PIECES = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
 LONG_TEXT = 1 << 16
 # White space after anything else always begins a new piece, so a text may be cut before it.
 _SAFE_CUT = regex.compile(r"(?<=\S)(?=[ \t\n\r])")
@@ -87,6 +91,14 @@ def safe_parts(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
+def _encode_part(coder: tiktoken.Encoding, part: str) -> np.ndarray:
+    """Token ids of a part. One that could not be cut holds a very long piece, which the library's own splitter may give up on."""
+    if len(part) <= 2 * LONG_TEXT:
+        return coder.encode_to_numpy(part, allowed_special="all")
+    ids = [np.array(coder._encode_single_piece(piece.encode()), np.uint32) for piece in PIECES.findall(part)]
+    return np.concatenate(ids)
+
+
 def encode(coder: tiktoken.Encoding, text: str) -> np.ndarray:
     """Token ids of a whole text as unsigned 32-bit integers, special tokens recognised where they stand."""
     if len(text) <= LONG_TEXT:
@@ -95,4 +107,4 @@ def encode(coder: tiktoken.Encoding, text: str) -> np.ndarray:
         parts = regex.split("(" + "|".join(map(regex.escape, coder.special_tokens_set)) + ")", text)
     else:
         parts = [text]
-    return np.concatenate([coder.encode_to_numpy(x, allowed_special="all") for part in parts for x in safe_parts(part)])
+    return np.concatenate([_encode_part(coder, x) for part in parts for x in safe_parts(part)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -12,14 +13,10 @@ INLINE = frozenset(
 )
 # An element that the same or another one of its group closes when its end tag is missing.
 SIBLINGS = {tag: group for group in (("li",), ("dd", "dt"), ("td", "th"), ("tr",), ("p",)) for tag in group}
-_PARTS = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|template|iframe|noscript|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
-    r"|<[!?/][^>]*>",
-    re.S | re.I,
-)
+_RAW = "script style title textarea template iframe noscript svg select button".split()  # not part of the text, whatever they hold
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in _RAW}
+_OPENING = re.compile(rf"<(?:(!--)|({'|'.join(_RAW)})\b|(/?)([a-z][^\s/<>]*+)|[!?/])", re.I)
+_STOP = re.compile(r"""[>"']""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -31,6 +28,83 @@ class Block(NamedTuple):
     link_share: float
 
 
+class Part(NamedTuple):
+    """Markup from ``start`` to ``end``; ``tag`` is empty for comments and elements that are no text."""
+
+    start: int
+    end: int
+    tag: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+class _TagEnds:
+    """Finds where tags end, outside quotes if these are closed; every character of the page is looked at a few times at most."""
+
+    def __init__(self, html: str):
+        self._html = html
+        self._found: dict[int, int] = {}  # by the place of a quote or bracket: the bracket that ends a tag going on there, or -1
+        self._stop = self._bracket = (0, -1)  # from where a search started, and what it found first
+
+    def _next_stop(self, at: int) -> int:
+        if not (self._stop[0] <= at and (at <= self._stop[1] or self._stop[1] == len(self._html))):
+            found = _STOP.search(self._html, at)
+            self._stop = at, found.start() if found else len(self._html)
+        return self._stop[1]
+
+    def _next_bracket(self, at: int) -> int:
+        if not (self._bracket[0] <= at and (at <= self._bracket[1] or self._bracket[1] == len(self._html))):
+            found = self._html.find(">", at)
+            self._bracket = at, found if found >= 0 else len(self._html)
+        return self._bracket[1]
+
+    def plain(self, at: int) -> int:
+        """The first ``>`` from ``at`` on, or -1."""
+        end = self._next_bracket(at)
+        return end if end < len(self._html) else -1
+
+    def quoted(self, at: int) -> int:
+        """The first ``>`` outside quotes, or any if quotes are left open, or -1."""
+        html, passed, place, end = self._html, [], at, None
+        while end is None:
+            stop = self._next_stop(place)
+            passed.append(stop)
+            if stop in self._found:
+                end = self._found[stop]
+            elif stop == len(html):
+                end = -1
+            elif html[stop] == ">":
+                end = stop
+            else:
+                closing = html.find(html[stop], stop + 1)
+                end, place = (-1, place) if closing < 0 else (None, closing + 1)
+        self._found.update(dict.fromkeys(passed, end))
+        return end if end >= 0 else self.plain(at)
+
+
+def markup(html: str) -> Iterator[Part]:
+    """Tags, comments and elements without text, in order; a ``<`` that begins none of them is text."""
+    ends, place = _TagEnds(html), 0
+    while found := _OPENING.search(html, place):
+        comment, raw, slash, tag = found.groups()
+        start, place = found.span()
+        if comment:
+            end = html.find("-->", place)
+            place = end + 3 if end >= 0 else len(html)
+            yield Part(start, place)
+        elif raw:
+            place = _RAW_END[raw.lower()].search(html, place).end()
+            yield Part(start, place)
+        else:
+            end = ends.quoted(place) if tag else ends.plain(place)
+            if end < 0:
+                place = start + 1
+                continue
+            attributes = html[place:end] if tag else ""
+            place = end + 1
+            yield Part(start, place, (tag or "").lower(), bool(slash), attributes)
+
+
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order; inline elements and line breaks do not end a block."""
     found: list[Block] = []
@@ -61,13 +135,12 @@ def blocks(html: str) -> list[Block]:
             linked += len(piece) * in_link
 
     start = 0
-    for part in _PARTS.finditer(html):
-        text(html[start:part.start()])
-        start = part.end()
-        tag = (part[3] or part[6] or "").lower()
+    for part in markup(html):
+        text(html[start:part.start])
+        start = part.end
+        tag, ends = part.tag, part.closes
         if not tag:
             continue
-        ends = bool(part[2] or part[5])
         if tag == "br":
             pieces.append(" ")
         elif tag == "a":
@@ -82,7 +155,7 @@ def blocks(html: str) -> list[Block]:
                 close(SIBLINGS.get(tag, ()), 3)
                 if tag not in SIBLINGS:
                     close(("p",), 1)
-                names = " ".join(x for found_ in _NAMES.findall(part[4] or part[7] or "") for x in found_ if x)
+                names = " ".join(x for found_ in _NAMES.findall(part.attributes) for x in found_ if x)
                 path.append((tag, f"{tag} {names.lower()}" if names else tag))
     text(html[start:])
     end_block()

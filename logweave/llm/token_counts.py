@@ -20,16 +20,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.llm.bpe import Vocabulary, encoding, ranks, read_vocabulary, tokenizer_file
+from logweave.llm.bpe import PIECES, Vocabulary, encoding, ranks, read_vocabulary, tokenizer_file
 
 TOKEN_LIMIT = 512
-KEPT_PIECES = 400_000  # pieces and prefixes whose counts a worker keeps; others are counted again when met
+KEPTPIECES = 400_000  # pieces and prefixes whose counts a worker keeps; others are counted again when met
 KEPT_BYTES = 64  # of the longest piece or prefix kept
 
-# The split pattern of the vocabulary, with white space as its library defines it.
-_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
 _BLANK = regex.compile(r"\p{White_Space}+")
 
 
@@ -49,7 +45,7 @@ class PrefixCounter:
         """Whether the two tokens stay apart when their bytes are encoded together."""
         known = self._follows.get((left, right))
         if known is None:
-            if len(self._follows) >= KEPT_PIECES:
+            if len(self._follows) >= KEPTPIECES:
                 self._follows.clear()
             known = self._follows[left, right] = self._coder._encode_single_piece(left + right) == [self._ranks[left], self._ranks[right]]
         return known
@@ -77,9 +73,9 @@ class PrefixCounter:
 
     def _learn(self, piece: str) -> int:
         """Count a piece not met before, or forgotten since."""
-        if len(self._totals) >= KEPT_PIECES:
+        if len(self._totals) >= KEPTPIECES:
             self._totals.clear()
-        if len(self._prefixes) >= KEPT_PIECES:
+        if len(self._prefixes) >= KEPTPIECES:
             self._prefixes.clear()
         raw = piece.encode()
         total = 1 if raw in self._ranks else self.piece_prefixes(raw)[-1]
@@ -88,7 +84,7 @@ class PrefixCounter:
         return total
 
     def _plain(self, text: str) -> tuple[list[str], list[int]]:
-        pieces = _PIECES.findall(text)
+        pieces = PIECES.findall(text)
         counts = list(map(self._totals.get, pieces))
         if None in counts:
             counts = [self._learn(piece) if count is None else count for piece, count in zip(pieces, counts)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import tracemalloc
 import zlib
 from hashlib import sha256
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 
 from logweave.llm import neighbours, packing, quality, repeats, similar_sets, token_codec, token_counts, toxicity, training_order
 from logweave.llm.block_labeller import train
-from logweave.llm.bpe import read_vocabulary, tokenizer_file
+from logweave.llm.bpe import encode, encoding, read_vocabulary, tokenizer_file
 from logweave.llm.example_pages import example_pages
+from logweave.llm.html_blocks import blocks
 from logweave.llm.main_text import extract_main_text
 
 SCHEMA = "doc_id long, text string, shard string, score string"  # the last two clash with names used inside
@@ -232,3 +234,33 @@ def test_empty_tables_give_empty_results(empty):
 def test_filters_keep_every_column(spark, docs):
     for kept in (quality.keep_quality(spark, docs, ""), similar_sets.keep_one_of_each(spark, docs, ""), repeats.cut_repeats(spark, docs, "")):
         assert kept.columns == docs.columns and kept.count() > 0
+
+
+@pytest.mark.parametrize("broken", ["<a", "<a \"", "<!", "<p>x<b '", "'<a>\"", "<!--", "</script "])
+def test_broken_markup_is_read_in_linear_time(broken):
+    began = time.process_time()
+    blocks(broken * (100_000 // len(broken)))
+    assert time.process_time() - began < 1
+
+
+def test_very_long_blank_runs_have_the_ids_of_their_pieces(spark):
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    vocabulary = read_vocabulary(None, path)
+    coder = encoding(vocabulary)
+    # the library itself reads runs of this length, and a longer one only adds equal tokens
+    short, n = "one" + " " * 50_000 + "two\n" + "x" * 70_000, 2_000_000
+    assert encode(coder, short).tolist() == coder.encode_ordinary(short)
+    single, double = (coder.encode_ordinary("one" + " " * k + "two") for k in (40_000, 50_000))
+    texts = ["one" + " " * n + "two", "\t\n" * n, None]
+    rows = token_codec.decode_documents(token_codec.encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path), path)
+    assert {r.doc_id: bytes(r.decoded).decode() for r in rows.collect()} == {k: t or "" for k, t in enumerate(texts)}
+    per_blank = (len(double) - len(single)) / 10_000
+    assert len(encode(coder, texts[0])) == round(len(double) + per_blank * (n - 50_000))
+
+
+def test_ids_are_those_of_the_library(spark, docs):
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    coder = encoding(read_vocabulary(None, path))
+    expected = {k: coder.encode_ordinary(text or "") for k, text, *_ in odd_rows()}
+    got = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in token_codec.encode_documents(docs, path).collect()}
+    assert got == expected
