@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20  # text handled at once; one longer document is handled alone
+SLICE_BYTES = 1 << 19  # text handled at once; one longer document is handled alone
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -53,7 +53,10 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[Texts]:
-    """The batches cut into runs of rows of at most ``size`` bytes of text, or one row."""
+    """The batches cut into runs of rows of at most ``size`` bytes of text, or one row.
+
+    After the last one, memory that Arrow keeps for later is given back: worker processes outlive their tasks.
+    """
     for batch in batches:
         data, bounds = utf8(batch.column(column))
         row = 0
@@ -61,6 +64,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
             yield Texts(batch.slice(row, end - row), data[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row])
             row = end
+        del data, bounds
+    pa.default_memory_pool().release_unused()
 
 
 def words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> Words:
@@ -95,7 +100,7 @@ class RangeHasher:
     """Hashes any byte range of one array in constant time, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = 1 << max(19, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=self._sums[1:])
