@@ -374,17 +374,32 @@ def topic_metrics(recs: DataFrame) -> DataFrame:
     )
 
 
+def run_tap(changes: DataFrame, out_path: str) -> DataFrame:
+    """Entry point: pass every record on unchanged, each log position once, and return metrics of what was passed on.
+
+    Records go to ``out_path``, one folder per topic, in log order. The metrics read only the columns they count.
+    """
+    write_in_log_order(changes, out_path, "topic", POSITION, drop_copies=True)
+    return topic_metrics(read_topics(changes.sparkSession, out_path, changes.schema))
+
+
 def tap_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per-topic metrics of the change log stream."""
-    return topic_metrics(distinct_positions(_changes(spark, root), POSITION))
+    """Per-topic metrics of the change log, taken while its records are passed on."""
+    return run_tap(_changes(spark, root), run_dir(spark, "tapped_changes"))
 
 
 # -------------------------------------------------------------------- JSON
 
 
 def parse_cdc_json(spark: SparkSession, root: str) -> DataFrame:
-    """Typed view of the change payloads; tombstones pass, non-objects are left out (see ``split_cdc_json``)."""
-    parsed, _ = split_cdc_json(distinct_positions(_changes(spark, root), POSITION))
+    """Typed view of the change payloads; tombstones pass, payloads that are no JSON object go to a quarantine."""
+    return run_parse_json(_changes(spark, root), run_dir(spark, "unparsed_changes"))
+
+
+def run_parse_json(changes: DataFrame, quarantine_path: str) -> DataFrame:
+    """Entry point: write unparseable records to ``quarantine_path`` with position, text and reason; return the typed rest."""
+    parsed, quarantined = split_cdc_json(distinct_positions(changes, POSITION))
+    quarantined.write.parquet(quarantine_path)
     return parsed
 
 

@@ -118,6 +118,35 @@ def flight_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     return read_topics(spark, out, schema).select(*MANIFEST_COLUMNS)
 
 
+# ------------------------------------------------------ boarding lists
+
+BOARDED = ["passenger_id", "name", "sit_code"]
+
+
+def latest_records(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The last record of each key in arrival order, with its arrival position."""
+    last = df.groupBy(*keys).agg(F.max_by(F.struct(*columns, *ARRIVAL), F.struct(*ARRIVAL)).alias("_w"))
+    return last.select(*keys, "_w.*")
+
+
+def boarding_lists(passenger_now: DataFrame, flight_now: DataFrame) -> DataFrame:
+    """One row per flight with the passengers whose last record puts them there, by passenger id.
+
+    Both inputs hold each key once. A passenger who moved is found under the new flight
+    only, so no list needs to be searched for members that left it.
+    """
+    lists = _keyed(passenger_now).groupBy(*FLIGHT_KEY).agg(F.sort_array(F.collect_list(F.struct(*BOARDED))).alias("passengers"))
+    nobody = F.array().cast(lists.schema["passengers"].dataType)
+    return flight_now.join(lists, FLIGHT_KEY, "left").select(*FLIGHT_KEY, "origin", "destination", F.coalesce("passengers", nobody).alias("passengers"))
+
+
+def boarding_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """The current boarding list of every flight; passengers who moved to another flight are on that one's list only."""
+    configure(spark)
+    now = latest_records(load_table(spark, root, "passengers"), ["passenger_id"], ["name", "sit_code", *FLIGHT_KEY])
+    return boarding_lists(now, latest_records(_keyed(load_table(spark, root, "flights")), FLIGHT_KEY, ["origin", "destination"]))
+
+
 # ----------------------------------------------------------- windows
 
 
@@ -139,6 +168,13 @@ def drop_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return marked.select(*POS, "window_start", "is_late")
 
 
+def on_time_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Passenger ids per flight and 10-minute window, without records that came after their window had closed."""
+    marked = partition_clock_late(_keyed(passengers(spark, root)), "event_ts", WINDOW_SECONDS)
+    w = collect_windows(marked.where(~F.col("is_late")), FLIGHT_KEY, "event_ts", "passenger_id", ARRIVAL)
+    return w.select(*FLIGHT_KEY, "window_start", F.col("values").alias("passenger_ids"), "n_records")
+
+
 def emit_final_windows(spark: SparkSession, root: str) -> DataFrame:
     """Passenger windows that closed by the end of input, each once."""
     p = passengers(spark, root)

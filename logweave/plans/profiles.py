@@ -114,3 +114,39 @@ def approx_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -
 def heavy_hitter_keys(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
     """Record keys carrying at least 1% of all change records."""
     return heavy_hitters(_raw(spark, root), "record_key", support)
+
+
+def processing_lags(records: DataFrame, progress: DataFrame, chunk: int = 1_000_000) -> DataFrame:
+    """Add ``processed_at``: the earliest time at which a job had processed each record, null while it is pending.
+
+    A progress row covers every offset below its ``next_offset``. Scanned from the highest
+    offset down, the earliest time met so far is the answer for each record, so one pass split by offsets serves
+    records and progress of all sizes.
+    """
+    marks = progress.groupBy(
+        F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition_id"), (F.col("next_offset") - 1).alias("log_offset")
+    ).agg(F.min("event_ts").alias("_at"))
+    points = records.withColumn("_side", F.lit(1)).unionByName(marks.withColumn("_side", F.lit(0)), allowMissingColumns=True)
+    order = [-F.col("log_offset"), F.col("_side")]
+    scanned = prefix_scan(points, ["topic", "partition_id"], order, -offset_bucket("log_offset", chunk), F.col("_at"), "min", "processed_at")
+    return scanned.where(F.col("_side") == 1).select(*records.columns, "processed_at")
+
+
+def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition and hour of append: records, those still pending, and exact percentiles of their processing lag."""
+    records = _records(spark, root, "ingest_ts")
+    lags = processing_lags(records, load_table(spark, root, "job_progress")).select(
+        "topic", "partition_id", F.date_trunc("hour", "ingest_ts").alias("hour"), floor_ms_between(F.col("processed_at"), F.col("ingest_ts")).alias("lag")
+    )
+    # Equal lags are counted first; what is then ordered per hour are distinct milliseconds.
+    group = ["topic", "partition_id", "hour"]
+    counts = lags.groupBy(*group, "lag").agg(F.count(F.lit(1)).alias("n"))
+    done = F.when(F.col("lag").isNotNull(), F.col("n")).otherwise(0)
+    ranked = counts.withColumns({
+        "upto": F.sum(done).over(Window.partitionBy(*group).orderBy(F.asc_nulls_last("lag"))), "total": F.sum(done).over(Window.partitionBy(*group)),
+    })
+    percentile = lambda x: F.min(F.when(100 * F.col("upto") >= x * F.col("total"), F.col("lag")))
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("n_records"), F.sum(F.col("n") - done).alias("n_pending"),
+        percentile(50).alias("p50_lag_ms"), percentile(95).alias("p95_lag_ms"), F.max("lag").alias("max_lag_ms"),
+    )

@@ -13,7 +13,7 @@ import duckdb
 
 TABLES = (
     "cdc_changes filter_configs text_messages flights passengers airport_dictionary "
-    "card_transactions credit_cards store_updates requests replies"
+    "card_transactions credit_cards store_updates requests replies job_progress"
 ).split()
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "logweave" / "plans"
