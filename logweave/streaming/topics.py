@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +16,24 @@ from logweave.plans import messages as message_plans
 from logweave.session import run_dir
 from logweave.sources.global_table import ARRIVAL
 from logweave.sources.sinks import read_topics
-from logweave.sources.topics import table_path
-from logweave.streaming.runner import drop_redelivered, run_available, stream_settings, table_stream, write_batch
+from logweave.sources.topics import distinct_positions, table_path
+from logweave.streaming.runner import run_available, stream_settings, table_stream, write_batch
+from logweave.streaming.seen import SeenOffsets
 
 POS = ["topic", "partition_id", "log_offset"]
 
 
-def _file_sink(df: DataFrame, out_path: str, partition_cols: Sequence[str]):
-    return df.writeStream.format("parquet").option("path", out_path).partitionBy(*partition_cols).outputMode("append")
+def _write_new(records: DataFrame, change: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str, partition_cols: Sequence[str], trigger: dict | None):
+    """Write the changed records of each micro-batch in log order, each log position once over the whole stream.
+
+    Positions read are kept as offset ranges beside the checkpoint.
+    """
+    seen = SeenOffsets(f"{checkpoint}/seen_offsets")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(change(seen.first_deliveries(batch, batch_id)), out_path, batch_id, [*partition_cols], ["partition_id", "log_offset"])
+
+    return run_available(records.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
 # ------------------------------------------------------------------ router
@@ -31,22 +41,34 @@ def _file_sink(df: DataFrame, out_path: str, partition_cols: Sequence[str]):
 
 def start_topic_router(changes: DataFrame, out_path: str, checkpoint: str,
                        pattern: str = cdc_plans.CDC_TOPICS, replacement: str = cdc_plans.CDC_RENAME, trigger: dict | None = None):
-    """Route matching topics continuously to renamed topics (one folder per out_topic, exactly once)."""
-    recs = drop_redelivered(changes.where(full_match(F.col("topic"), pattern)), POS)
-    routed = recs.select(
+    """Route matching topics continuously to renamed topics, one folder per batch and out_topic, without any state.
+
+    A restart overwrites the batch it repeats. Copies of a record that were read in different batches are
+    all written; ``read_routed`` counts each log position once.
+    """
+    routed = changes.where(full_match(F.col("topic"), pattern)).select(
         *POS, "record_key", "record_value", "headers", "event_ts",
         route_topic(F.col("topic"), pattern, replacement).alias("out_topic"),
     )
-    return run_available(_file_sink(routed, out_path, ["out_topic"]), checkpoint, trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_path, batch_id, ["out_topic"], POS)
+
+    return run_available(routed.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
+def read_routed(spark: SparkSession, out_path: str) -> DataFrame:
+    """The renamed topics written by the continuous router, each log position once."""
+    back = read_topics(spark, out_path, cdc_plans.ROUTED_SCHEMA)
+    return distinct_positions(back.select(*POS, "out_topic", "record_key", "record_value", "headers", "event_ts"), POS)
 
 
 def topic_router_stream(spark: SparkSession, root: str) -> DataFrame:
     """Renamed CDC topics written by the continuous router, read back."""
-    stream_settings(spark, rocksdb=True)
+    stream_settings(spark)
     run = run_dir(spark, "router_stream")
     start_topic_router(table_stream(spark, root, "cdc_changes"), f"{run}/out", f"{run}/checkpoint")
-    back = read_topics(spark, f"{run}/out", cdc_plans.ROUTED_SCHEMA)
-    return back.select(*POS, "out_topic", "record_key", "record_value", "headers", "event_ts")
+    return read_routed(spark, f"{run}/out")
 
 
 # -------------------------------------------------------------- rule keying
@@ -56,15 +78,17 @@ def start_rule_keying(msgs: DataFrame, out_path: str, checkpoint: str, source_to
                       target_topic: str = "classified.messages", rules=message_plans.BUILTIN_RULES,
                       partitions: int = message_plans.TARGET_PARTITIONS, trigger: dict | None = None):
     """Key incoming messages by their first matching rule and write them to the target topic."""
-    m = drop_redelivered(msgs.where(F.col("topic") == F.lit(source_topic)), POS)
-    keyed = message_plans.key_by_rules(m, rules).withColumn("out_topic", F.lit(target_topic))
-    keyed = keyed.withColumn("out_partition", kafka_partition(F.col("new_key"), partitions))
-    return run_available(_file_sink(keyed, out_path, ["out_topic", "out_partition"]), checkpoint, trigger)
+
+    def keyed(batch: DataFrame) -> DataFrame:
+        rows = message_plans.key_by_rules(batch, rules).withColumn("out_topic", F.lit(target_topic))
+        return rows.withColumn("out_partition", kafka_partition(F.col("new_key"), partitions))
+
+    return _write_new(msgs.where(F.col("topic") == F.lit(source_topic)), keyed, out_path, checkpoint, ["out_topic", "out_partition"], trigger)
 
 
 def rule_keying_stream(spark: SparkSession, root: str) -> DataFrame:
     """Messages keyed by their first matching rule by the continuous job, read back from the target topic."""
-    stream_settings(spark, rocksdb=True)
+    stream_settings(spark)
     run = run_dir(spark, "rule_stream")
     start_rule_keying(table_stream(spark, root, "text_messages"), f"{run}/out", f"{run}/checkpoint")
     return read_topics(spark, f"{run}/out", message_plans.KEYED_SCHEMA).select(*POS, "new_key", "message")
@@ -76,13 +100,13 @@ def rule_keying_stream(spark: SparkSession, root: str) -> DataFrame:
 def start_topic_mirror(msgs: DataFrame, out_path: str, checkpoint: str, source_topic: str = message_plans.SOURCE_TOPIC,
                        target_topic: str = message_plans.SOURCE_TOPIC + ".copy", trigger: dict | None = None):
     """Copy a topic continuously to another, same partition."""
-    m = message_plans.mirror(drop_redelivered(msgs, POS), source_topic, target_topic)
-    return run_available(_file_sink(m, out_path, ["out_topic"]), checkpoint, trigger)
+    copied = lambda batch: message_plans.mirror(batch, source_topic, target_topic)
+    return _write_new(msgs.where(F.col("topic") == F.lit(source_topic)), copied, out_path, checkpoint, ["out_topic"], trigger)
 
 
 def topic_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
     """The message topic copied by the continuous mirror, read back from the copy."""
-    stream_settings(spark, rocksdb=True)
+    stream_settings(spark)
     run = run_dir(spark, "mirror_stream")
     start_topic_mirror(table_stream(spark, root, "text_messages"), f"{run}/out", f"{run}/checkpoint")
     return read_topics(spark, f"{run}/out", message_plans.MIRROR_SCHEMA).select(
@@ -108,11 +132,12 @@ def start_cdc_shard_filter(spark: SparkSession, changes: DataFrame, config_path:
     written to ``out_path/batch_id=<id>/sink=.../route=.../``; replaying a batch
     after a restart overwrites its folder, so output is exactly once.
     """
-    recs = drop_redelivered(changes.where(full_match(F.col("topic"), pattern)), POS)
+    recs = changes.where(full_match(F.col("topic"), pattern))
+    seen = SeenOffsets(f"{checkpoint}/seen_offsets")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         configs = spark.read.parquet(config_path)
-        emitted = cdc_plans.shard_filter(batch, configs, pattern, replacement, fields)
+        emitted = cdc_plans.shard_filter(seen.first_deliveries(batch, batch_id), configs, pattern, replacement, fields)
         routed = emitted.withColumn(
             "sink", F.when(F.col("status") == F.lit(QUARANTINE), F.lit("quarantine")).otherwise(F.lit("topic"))
         ).withColumn("route", F.when(F.col("sink") == F.lit("topic"), F.col("out_topic")).otherwise(F.col("reason")))
@@ -128,7 +153,7 @@ def read_shard_stream_output(spark: SparkSession, out_path: str, sink: str = "to
 
 def cdc_shard_filter_stream(spark: SparkSession, root: str) -> DataFrame:
     """Kept CDC changes from the continuous shard filter, read back from its topic folders."""
-    stream_settings(spark, rocksdb=True)
+    stream_settings(spark)
     run = run_dir(spark, "shard_stream")
     start_cdc_shard_filter(spark, table_stream(spark, root, "cdc_changes"), table_path(root, "filter_configs"),
                            f"{run}/out", f"{run}/checkpoint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from logweave.plans import cdc, flights, messages, payments, reference_sql, requ
 from logweave.sources.sinks import read_topics
 from logweave.streaming import stateful, topics
 from logweave.streaming.runner import close_input, control_stream, stream_settings, table_stream, topic_stream
+from logweave.streaming.seen import SeenOffsets
 
 PARTS = 3
 
@@ -166,8 +168,7 @@ def test_router_restarts_without_loss_or_repeats(spark, tmp_path, root):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     _two_runs(spark, tmp_path, {"cdc_changes": path}, path,
               lambda s: topics.start_topic_router(s["cdc_changes"], out, ckpt))
-    back = read_topics(spark, out, cdc.ROUTED_SCHEMA).select(
-        "topic", "partition_id", "log_offset", "out_topic", "record_key", "record_value", "headers", "event_ts")
+    back = topics.read_routed(spark, out)
     assert _same(back, cdc.topic_router_job(spark, root)) > 0
 
 
@@ -204,3 +205,19 @@ def test_mirror_keeps_running_under_a_processing_time_trigger(spark, tmp_path, r
     back = read_topics(spark, out, messages.MIRROR_SCHEMA).select(
         "topic", "partition_id", "log_offset", "out_topic", "msg_key", "message", "event_ts")
     assert _same(back, messages.topic_mirror_job(spark, root)) > 0
+
+
+def test_seen_offsets_keep_late_records_and_drop_copies(spark, tmp_path):
+    pick = random.Random(6)
+    seen, known = SeenOffsets(str(tmp_path / "seen"), chunk=50), set()
+    batches = [[("a" if pick.random() < 0.7 else "b", pick.randrange(2), pick.randrange(400)) for _ in range(150)] for _ in range(4)]
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    for batch_id, batch in enumerate(batches):
+        frame = spark.createDataFrame(batch, "topic string, partition_id int, log_offset long")
+        expected = sorted(set(batch) - known)
+        assert rows(seen.first_deliveries(frame, batch_id)) == expected
+        assert rows(seen.first_deliveries(frame, batch_id)) == expected  # the same batch again, after a restart
+        known |= set(batch)
+    whole = [("c", 0, k) for k in range(1000)]
+    seen.first_deliveries(spark.createDataFrame(whole, "topic string, partition_id int, log_offset long"), 9).count()
+    assert spark.read.parquet(seen.path).where("topic = 'c' and size(ranges) = 1").count() == 1000 // 50
