@@ -67,8 +67,12 @@ def buffer_flush(
     ts: str = "event_ts",
     offset: str = "log_offset",
     chunk: int = DEFAULT_CHUNK,
+    pending: bool = False,
 ) -> DataFrame:
-    """Per closed epoch and key, the epoch's last record (``_last`` struct of all input columns) and ``emit_ts``."""
+    """Per closed epoch and key, the epoch's last record (``_last`` struct of all input columns) and ``emit_ts``.
+
+    With ``pending``, the buffer left at the end is returned as well: rows with a null ``emit_ts``.
+    """
     cols = df.columns
     epochs = tick_epochs(df, partition_cols, interval_seconds, ts, offset, chunk)
     last = epochs.groupBy(*partition_cols, "epoch", key).agg(
@@ -76,7 +80,7 @@ def buffer_flush(
     )
     ticks = _ticks(epochs, partition_cols)
     cond = [last[c] == ticks[c] for c in partition_cols] + [last["epoch"] == ticks["_tick"]]
-    joined = last.join(ticks, cond, "inner")
+    joined = last.join(ticks, cond, "left" if pending else "inner")
     return joined.select(*[last[c] for c in partition_cols], "emit_ts", last[key], "_last")
 
 

@@ -36,6 +36,7 @@ from logweave.session import configure, run_dir
 from logweave.sources.global_table import table_as_of, table_final_state
 from logweave.sources.sinks import read_topics, write_in_log_order
 from logweave.sources.topics import distinct_positions, load_table
+from logweave.sources.versions import complete_versions
 
 # Data topics of the change log and the rename that moves them to
 # ``<env>.<db>.<schema>.<Table>``.
@@ -471,24 +472,9 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _state_versions(spark: SparkSession, state_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(state_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
-
-
 def read_state_table(spark: SparkSession, state_path: str) -> DataFrame:
     """Current version of a state table written by ``merge_cdc_state`` (empty if none)."""
-    versions = _state_versions(spark, state_path)
+    versions = complete_versions(spark, state_path)
     if not versions:
         return spark.createDataFrame([], STATE_SCHEMA)
     return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/version={versions[-1]}")
@@ -509,7 +495,7 @@ def merge_cdc_state(spark: SparkSession, changes: DataFrame, state_path: str, pa
     current = read_state_table(spark, state_path).withColumn("_deleted", F.lit(False))
     both = incoming.unionByName(current)
     merged = latest_changes_of_state(both).where(~F.col("_deleted")).drop("_deleted")
-    versions = _state_versions(spark, state_path)
+    versions = complete_versions(spark, state_path)
     nxt = (versions[-1] + 1) if versions else 0
     merged.select(*[f.name for f in STATE_SCHEMA.fields]).write.mode("overwrite").parquet(f"{state_path}/version={nxt}")
     return read_state_table(spark, state_path)

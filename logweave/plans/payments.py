@@ -8,17 +8,21 @@ of payments, so every keyed step is split by time or offset buckets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.operators.asof import asof_lookup
+from logweave.operators.broadcast import broadcast_if_small
 from logweave.operators.buffers import buffer_flush, parked_replay
 from logweave.operators.intervals import band_join
 from logweave.session import configure, run_dir
 from logweave.sources.formats import ReaderField, conform, read_avro, to_json_value, write_avro
 from logweave.sources.sinks import read_topics, write_fixed_topic, write_in_log_order, write_topics
 from logweave.sources.topics import distinct_positions, load_table, read_topic
+from logweave.sources.versions import complete_versions
 
 POS = ["partition_id", "log_offset"]
 WINDOW_US = 5_000_000
@@ -414,21 +418,63 @@ FEED_SCHEMA = T.StructType(
         T.StructField("user_id", T.StringType()),
         T.StructField("purchase_id", T.LongType()),
         T.StructField("store_id", T.IntegerType()),
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("sink", T.StringType()),
         T.StructField("topic", T.StringType()),
     ]
 )
+CLOCK_OFFSET = -1  # before every record of the log
+
+
+def _feed_version(spark: SparkSession, out_path: str, version: int) -> DataFrame:
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{out_path}/version={version}")
 
 
 def run_delayed_feed(pays: DataFrame, out_path: str, topic: str = "transactions", interval_seconds: float = 5.0) -> None:
-    """Entry point: write compacted delayed payments, stamped emit_ts, to the transactions topic."""
-    write_fixed_topic(compact_delayed(pays, interval_seconds), out_path, topic, ["partition_id", "emit_ts"])
+    """Entry point: write compacted delayed payments, stamped emit_ts, to the transactions topic.
+
+    Each run takes the next slice of the log and adds one version under ``out_path``: the released
+    payments (``sink=topic``), the buffer still pending (``sink=pending``) and each partition's stream time and last
+    offset (``sink=clock``). They are committed together, and the next run goes on from them, so runs over
+    consecutive slices release what one run over all of them would. Offsets read before are passed over.
+    """
+    spark = pays.sparkSession
+    versions = complete_versions(spark, out_path)
+    rows = pays.select("partition_id", "log_offset", "record_key", "event_ts", *FEED_COLUMNS)
+    before = _feed_version(spark, out_path, versions[-1]) if versions else spark.createDataFrame([], FEED_SCHEMA)
+    clock = before.where("sink = 'clock'").select("partition_id", "event_ts", "last_offset")
+    rows = rows.join(broadcast_if_small(clock.select("partition_id", "last_offset")), "partition_id", "left").where("last_offset is null or log_offset > last_offset")
+    # The carried stream time comes first as a record of its own, then the carried buffer.
+    carried = before.where("sink = 'pending'").withColumnRenamed("src_log_offset", "log_offset").select(*[c for c in rows.columns if c != "last_offset"])
+    rows = rows.drop("last_offset").unionByName(carried)
+    start = clock.select("partition_id", F.lit(CLOCK_OFFSET).cast("long").alias("log_offset"), "event_ts")
+    flushed = buffer_flush(rows.unionByName(start, allowMissingColumns=True), ["partition_id"], "record_key", interval_seconds, pending=True)
+    feed = flushed.where(F.col("_last.log_offset") != CLOCK_OFFSET).select(
+        "partition_id", "emit_ts", "record_key", F.col("_last.log_offset").alias("src_log_offset"), *[F.col(f"_last.{c}").alias(c) for c in FEED_COLUMNS],
+        F.col("_last.event_ts").alias("event_ts"), F.when(F.col("emit_ts").isNull(), "pending").otherwise("topic").alias("sink"),
+    )
+    ends = rows.select("partition_id", "event_ts", F.col("log_offset").alias("last_offset")).unionByName(clock)
+    ends = ends.groupBy("partition_id").agg(F.max("event_ts").alias("event_ts"), F.max("last_offset").alias("last_offset")).withColumn("sink", F.lit("clock"))
+    both = feed.unionByName(ends, allowMissingColumns=True).withColumn("topic", F.lit(topic))
+    version = f"{out_path}/version={versions[-1] + 1 if versions else 0}"
+    # A version is replaced whole, which also leaves the mark of a complete write.
+    writer = both.sortWithinPartitions("sink", "topic", "partition_id", "emit_ts").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("sink", "topic").parquet(version)
+
+
+def read_delayed_feed(spark: SparkSession, out_path: str) -> DataFrame:
+    """All payments released to the transactions topic by the completed runs."""
+    parts = [_feed_version(spark, out_path, v).where("sink = 'topic'") for v in complete_versions(spark, out_path)]
+    released = reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], FEED_SCHEMA)
+    return released.select("partition_id", "emit_ts", "record_key", "src_log_offset", *FEED_COLUMNS)
 
 
 def delayed_transaction_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Compacted delayed payments as written to the transactions topic."""
     out = run_dir(spark, "delayed_feed")
     run_delayed_feed(payments(spark, root), out)
-    return read_topics(spark, out, FEED_SCHEMA).drop("topic")
+    return read_delayed_feed(spark, out)
 
 
 def parked_store_replay(spark: SparkSession, root: str, interval_seconds: float = 3600.0) -> DataFrame:

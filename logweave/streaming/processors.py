@@ -49,10 +49,14 @@ class TickBuffer(StatefulProcessor):
     """Per log partition: hold the latest row per key, flush it at each tick of stream time.
 
     A row fires when it is the partition's first or moves stream time into a
-    new interval; the firing row joins the buffer before the flush. Rows at or
-    below the last processed offset are re-deliveries and are skipped.
+    new interval; the firing row joins the buffer before the flush. Offsets read
+    are kept as ranges, so re-deliveries are skipped. A row read after later ones of its
+    partition is no re-delivery: it joins the present buffer, unless that holds a later row of
+    its key, and is released at the next tick. What was released before is never taken back.
     """
 
+    CHUNK = 10_000  # offsets whose ranges are one entry of the state
+
     def __init__(self, interval_seconds: float, key: str, value_columns: list[str], value_schema: str, key_schema: str):
         self.interval = int(interval_seconds * 1_000_000)
         self.key = key
@@ -63,6 +67,23 @@ class TickBuffer(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.clock = handle.getValueState("clock", "st LONG, last_offset LONG")
         self.buffer = handle.getMapState("buffer", self.key_schema, "log_offset LONG, " + self.value_schema)
+        self.seen = handle.getMapState("seen", "chunk LONG", "bounds ARRAY<LONG>")
+
+    def _first_deliveries(self, offsets: np.ndarray) -> np.ndarray:
+        """Which of the sorted offsets were not read before; notes all of them as read."""
+        new = np.ones(len(offsets), bool)
+        for chunk in np.unique(offsets // self.CHUNK).tolist():
+            at = offsets // self.CHUNK == chunk
+            bounds = np.array(self.seen.getValue((chunk,))[0] if self.seen.containsKey((chunk,)) else [], np.int64)
+            # ranges are pairs of a first offset and the one after the last: inside, an odd number of bounds lies below
+            new[at] = np.searchsorted(bounds, offsets[at], "right") % 2 == 0
+            held = np.zeros(self.CHUNK + 2, bool)
+            for low, high in bounds.reshape(-1, 2) - chunk * self.CHUNK:
+                held[low + 1:high + 1] = True
+            held[offsets[at] - chunk * self.CHUNK + 1] = True
+            merged = np.flatnonzero(held[1:] != held[:-1]) + chunk * self.CHUNK
+            self.seen.updateValue((chunk,), (merged.tolist(),))
+        return new
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         df = _frame(rows)
@@ -70,24 +91,27 @@ class TickBuffer(StatefulProcessor):
             return
         st, last_offset = self.clock.get() if self.clock.exists() else (None, None)
         df = df.drop_duplicates("log_offset").sort_values("log_offset")
-        if last_offset is not None:
-            df = df[df["log_offset"] > last_offset]
+        df = df[self._first_deliveries(df["log_offset"].to_numpy(np.int64))]
         if df.empty:
             return
         times = to_micros(df["event_ts"]).tolist()
         buffer = {k: v for k, v in self.buffer.iterator()}
         out = []
         for t, row in zip(times, df.itertuples(index=False)):
+            rec = row._asdict()
+            held = buffer.get((rec[self.key],))
+            if held is None or held[0] < rec["log_offset"]:
+                buffer[(rec[self.key],)] = (rec["log_offset"], *[rec[c] for c in self.value_columns])
+            if last_offset is not None and rec["log_offset"] < last_offset:
+                continue  # read late: the clock has passed it
             prev = st
             st = t if prev is None else max(prev, t)
             fires = prev is None or st // self.interval > prev // self.interval
-            rec = row._asdict()
-            buffer[(rec[self.key],)] = (rec["log_offset"], *[rec[c] for c in self.value_columns])
             if fires:
                 for (k,), v in buffer.items():
                     out.append((key[0], st, k, *v))
                 buffer = {}
-        last_offset = int(df["log_offset"].iloc[-1])
+        last_offset = max(int(df["log_offset"].iloc[-1]), -1 if last_offset is None else last_offset)
         self.clock.update((int(st), last_offset))
         self.buffer.clear()
         for k, v in buffer.items():

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+import oracle
 from fixtures import at
 from logweave.operators.buffers import buffer_flush, parked_replay
+from logweave.plans import payments
 
 SCHEMA = "partition_id int, log_offset long, record_key long, event_ts timestamp, val string"
 # key:value arrivals with their times in milliseconds after T0, in log order
@@ -65,3 +71,16 @@ def test_stream_time_is_per_partition(spark):
     out = sorted((r.partition_id, r.emit_ts, r["_last"]["val"])
                  for r in buffer_flush(a.unionByName(b), ["partition_id"], "record_key", 5.0).collect())
     assert out == [(0, at(0), "a"), (0, at(6000), "b"), (1, at(100), "x")]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_feed_over_slices_releases_what_one_run_does(spark, data_dir, tmp_path, tables):
+    root = os.path.join(data_dir, tables)
+    pays = payments.payments(spark, root)
+    out = str(tmp_path / "feed")
+    cuts = [0, 40, 41, 300, 1 << 40]
+    for low, high in zip(cuts, cuts[1:]):
+        payments.run_delayed_feed(pays.where(F.col("log_offset").between(max(0, low - 10), high - 1)), out)  # ten offsets are read again
+    whole = oracle.spark_rows(payments.delayed_transaction_feed_job(spark, root))
+    got = oracle.spark_rows(payments.read_delayed_feed(spark, out))
+    assert got == whole and whole, oracle.diff(got, whole)

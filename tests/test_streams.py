@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -221,3 +222,14 @@ def test_seen_offsets_keep_late_records_and_drop_copies(spark, tmp_path):
     whole = [("c", 0, k) for k in range(1000)]
     seen.first_deliveries(spark.createDataFrame(whole, "topic string, partition_id int, log_offset long"), 9).count()
     assert spark.read.parquet(seen.path).where("topic = 'c' and size(ranges) = 1").count() == 1000 // 50
+
+
+def test_delayed_feed_loses_no_payment_that_is_read_late(spark, tmp_path):
+    stream_settings(spark, rocksdb=True)
+    start, out, source = dt.datetime(2026, 3, 2), str(tmp_path / "out"), str(tmp_path / "pays")
+    rows = [(0, k, k, k, 1, "u", 1, 1, start + dt.timedelta(seconds=2 * k), start) for k in range(60)]
+    for batch in (rows[30:], rows[:30] + rows[40:45], [(0, 99, 99, 99, 1, "u", 1, 1, start + dt.timedelta(hours=1), start)]):
+        spark.createDataFrame(batch, payments.PAYMENT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stateful.start_delayed_feed(topic_stream(spark, source), out, str(tmp_path / "ckpt"))
+    released = [r.src_log_offset for r in spark.read.schema(stateful.FEED_OUTPUT).parquet(out).collect()]
+    assert sorted(released) == [*range(60), 99]
