@@ -4,7 +4,7 @@ Text that compresses far better than prose is repetitive; text that hardly
 compresses is noise. Both are judged by zstandard ratios of the whole document
 and of fixed chunks, against limits that depend on length, since short texts
 never compress well, and on the script, since UTF-8 spends one to four bytes on
-a character. Text full of marks between its words is no prose either.
+a character.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from logweave.llm.text_arrays import SPACE, RangeHasher, runs, slices, words
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-MAX_SYMBOL_PERCENT = 30  # of the number of words; tables in technical prose stay below it
 CHUNK_BYTES = 2048
 
 # From so many bytes on: the least compressed bytes for each character, and the most for each byte.
@@ -129,7 +128,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     one row per input row with the counts, ``base_failed`` (under 50 words, or
     over half of the words in repeated 3-word windows), the whole-document
     ``ratio``, the share ``bad_chunks`` of 2 KB chunks outside their band, and
-    ``kept``, which also needs at most 30 symbols for every 100 words. Null and empty texts have counts of 0 and are not kept.
+    ``kept``: the bands' verdict on what the word statistics let pass. Null and empty texts have counts of 0 and are not kept.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +137,11 @@ def quality_rules(docs: DataFrame) -> DataFrame:
             stats = text_statistics(data, bounds)
             n, repeats = stats["n_words"], stats["n_repeat_words"]
             failed = (n < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n)
-            marked = 100 * stats["n_symbols"] > MAX_SYMBOL_PERCENT * n
             raw = data.tobytes()
             ratio, bad, fits = zip(*(compression(packer, raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:])))
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id").cast(pa.int64()), **{k: stats[k].astype(np.int64) for k in _STATS},
-                "base_failed": failed, "ratio": np.array(ratio), "bad_chunks": np.array(bad), "kept": ~failed & ~marked & np.array(fits),
+                "base_failed": failed, "ratio": np.array(ratio), "bad_chunks": np.array(bad), "kept": ~failed & np.array(fits),
             })
 
     return docs.select("doc_id", "text").mapInArrow(judge, _SCHEMA)
@@ -163,7 +161,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
         for rows, data, bounds in slices(batches):
             stats = text_statistics(data, bounds)
             n, repeats = stats["n_words"], stats["n_repeat_words"]
-            good = (n >= MIN_WORDS) & (100 * repeats <= MAX_REPEAT_PERCENT * n) & (100 * stats["n_symbols"] <= MAX_SYMBOL_PERCENT * n)
+            good = (n >= MIN_WORDS) & (100 * repeats <= MAX_REPEAT_PERCENT * n)
             good &= pc.is_valid(rows.column("doc_id")).to_numpy(zero_copy_only=False)
             for i in np.flatnonzero(good):
                 good[i] = compression(packer, data[bounds[i]:bounds[i + 1]].tobytes())[2]
