@@ -26,8 +26,9 @@ from logweave.llm.staging import written
 SAMPLE_ROWS = 20_000  # rows that centroids and visits are fitted on
 SAMPLE_QUERIES = 400
 COVERAGE = 0.98  # share of the sample queries' true neighbours that the visited lists must hold
-COLUMN_BLOCK = 16
-CONFIDENCE = 2.1  # of the test that drops a candidate; its error falls as exp(-c * x**2)
+COLUMN_BLOCK = 8
+ROWS_AT_ONCE = 1024  # at most, between two updates of the limit; at first as many as were read before
+CONFIDENCE = 2.0  # standard deviations that a candidate's partial distance may exceed the limit's share by
 CANDIDATES_PER_TASK = 8192
 QUERIES_PER_TASK = 2048
 
@@ -85,25 +86,38 @@ def fit_index(sample: np.ndarray, rows: int, neighbours: int = 5, rounds: int =
     return Index(centroids, visits, rotation)
 
 
-def scan(query: np.ndarray, columns: np.ndarray, wanted: int) -> np.ndarray:
-    """Rows of ``columns`` (rotated unit vectors) that may be among the nearest ``wanted`` of a rotated unit query."""
+def scan(query: np.ndarray, columns: np.ndarray, wanted: int) -> tuple[np.ndarray, int]:
+    """Rows of ``columns`` (rotated unit vectors) that may be among the nearest ``wanted`` of a rotated unit query.
+
+    Also returns how many rows were read up to their last columns. After a random rotation, the share of
+    the squared distance that lies in the first ``end`` of ``width`` columns has the mean end / width and a known
+    spread, so a row whose share is too large for the limit is dropped. The limit is the ``wanted``-th best distance so far.
+    """
     width = len(query)
-    left = np.arange(len(columns))
-    if len(left) <= wanted:
-        return left
-    first = ((columns[:16 * wanted] - query) ** 2).sum(1)
-    limit = np.partition(first, wanted - 1)[wanted - 1]
-    distance = np.zeros(len(left), columns.dtype)
-    for start in range(0, width, COLUMN_BLOCK):
-        end = min(start + COLUMN_BLOCK, width)
-        distance += ((columns[left, start:end] - query[start:end]) ** 2).sum(1)
-        slack = (1 + CONFIDENCE / np.sqrt(end)) ** 2 if end < width else 1 + 1e-5
-        near = distance <= limit * slack * end / width + 1e-6
-        left, distance = left[near], distance[near]
-    if len(left) > wanted:
-        near = distance <= np.partition(distance, wanted - 1)[wanted - 1] + 1e-5
-        left = left[near]
-    return left
+    best = ((columns[:4 * wanted] - query) ** 2).sum(1)
+    found = [(np.arange(len(best)), best)]
+    reached = len(best)
+    first = len(best)
+    while first < len(columns):
+        limit = np.partition(best, wanted - 1)[wanted - 1]
+        left = np.arange(first, min(first + min(first, ROWS_AT_ONCE), len(columns)))
+        first += len(left)
+        distance = np.zeros(len(left), columns.dtype)
+        for start in range(0, width, COLUMN_BLOCK):
+            end = min(start + COLUMN_BLOCK, width)
+            if end == width:
+                reached += len(left)
+            distance += ((columns[left, start:end] - query[start:end]) ** 2).sum(1)
+            spread = np.sqrt(2 * (width - end) / (end * (width + 2)))
+            near = distance <= limit * end / width * (1 + CONFIDENCE * spread) + 1e-5
+            left, distance = left[near], distance[near]
+        found.append((left, distance))
+        best = np.concatenate([best, distance])
+        best = np.partition(best, wanted - 1)[:wanted]
+    rows, distances = (np.concatenate(x) for x in zip(*found))
+    if len(rows) > wanted:
+        rows = rows[distances <= np.partition(distances, wanted - 1)[wanted - 1] + 1e-5]
+    return rows, reached
 
 
 def _matrix(blobs: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -171,7 +185,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 5
             rotated = (_unit(originals) @ index.rotation).astype(np.float32)
             asked = _matrix(queries["query"], width)
             for query_id, query, turned in zip(queries["query_id"].to_pylist(), asked, (_unit(asked) @ index.rotation).astype(np.float32)):
-                left = scan(turned, rotated, neighbours + 1)  # one more, for the query itself
+                left, _ = scan(turned, rotated, neighbours + 1)  # one more, for the query itself
                 left = left[ids[left] != query_id]
                 score = (originals[left] * query).sum(1) / (lengths[left] * np.sqrt((query**2).sum()))
                 best = np.lexsort((ids[left], -score))[:neighbours]

@@ -264,3 +264,15 @@ def test_ids_are_those_of_the_library(spark, docs):
     expected = {k: coder.encode_ordinary(text or "") for k, text, *_ in odd_rows()}
     got = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in token_codec.encode_documents(docs, path).collect()}
     assert got == expected
+
+
+def test_most_candidates_are_dropped_before_their_last_columns():
+    random_ = np.random.default_rng(1)
+    vectors = np.repeat(random_.normal(size=(40, 64)), 50, axis=0) + 0.7 * random_.normal(size=(2000, 64))
+    vectors = random_.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ np.linalg.qr(random_.normal(size=(64, 64)))[0]
+    kept = found = 0
+    for query in vectors[:40]:
+        left, reached = neighbours.scan(query, vectors, 6)
+        found += len(set(left.tolist()) & set(np.argsort(-vectors @ query)[:6].tolist()))
+        kept += reached
+    assert found >= 0.9 * 40 * 6 and kept < 0.3 * 40 * len(vectors)
