@@ -26,7 +26,7 @@ DOCUMENT = ["doc_id", "digest"]  # a repeated id with another text is another do
 
 def text_failures(text: Column) -> dict[str, Column]:
     """Filters that judge one text: whether it fails for length (A), repeated words (B), capitals (C) or marks (D)."""
-    words = F.array_remove(F.split(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), " "), "")
+    words = F.array_remove(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), "")
     capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
     # The words are bound to a variable, so that the text is split once.
     judged = F.transform(F.array(words), lambda w: F.struct(F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("n_distinct")))[0]
