@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.staging import written
-from logweave.llm.text_arrays import RangeHasher, slices
+from logweave.llm.text_arrays import RangeHasher, slices, tidy
 
 LENGTH = 50
 GRAM = 20
@@ -153,8 +153,8 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
         return pa.table({"doc_id": ids, "anchors": _blobs(hashes[order], np.append(at, len(order)))})
 
     found = docs.select("doc_id", "text").mapInArrow(collect, "known boolean, shard long, hashes binary, docs binary")
-    shared = written(found.groupBy("shard").applyInArrow(compare, "bucket long, hashes binary, docs binary"), "shared_anchors")
-    return shared.groupBy("bucket").applyInArrow(by_document, "doc_id long, anchors binary")
+    shared = written(found.groupBy("shard").applyInArrow(tidy(compare), "bucket long, hashes binary, docs binary"), "shared_anchors")
+    return shared.groupBy("bucket").applyInArrow(tidy(by_document), "doc_id long, anchors binary")
 
 
 def maximal_repeats(data: np.ndarray, starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -302,9 +302,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     kinds = "shard long, hashes binary, docs binary, starts binary, sizes binary, texts binary"
     found = docs.join(shared, "doc_id", "left").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(
-        lambda shard: spans_in_shard(shard, length, shards), "bucket long, docs binary, spans binary"
+        tidy(lambda shard: spans_in_shard(shard, length, shards)), "bucket long, docs binary, spans binary"
     )
-    return found.groupBy("bucket").applyInArrow(spans_by_document, "doc_id long, spans binary")
+    return found.groupBy("bucket").applyInArrow(tidy(spans_by_document), "doc_id long, spans binary")
 
 
 def merged(spans: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ Python object is made per word. Words are maximal runs of bytes outside
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -68,6 +68,20 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
     pa.default_memory_pool().release_unused()
 
 
+def tidy(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``function`` on grouped rows, which gives back the memory that Arrow keeps after a large group."""
+
+    def run(group: pa.Table) -> pa.Table:
+        large = group.nbytes > SLICE_BYTES
+        result = function(group)
+        del group
+        if large:
+            pa.default_memory_pool().release_unused()
+        return result
+
+    return run
+
+
 def words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = SPACE) -> Words:
     """The words of every text, cut at the bytes marked in ``breaks``; none spans two texts."""
     inside = ~breaks[data]
