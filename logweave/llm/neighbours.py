@@ -26,8 +26,8 @@ from logweave.llm.staging import written
 SAMPLE_ROWS = 20_000  # rows that centroids and visits are fitted on
 SAMPLE_QUERIES = 400
 COVERAGE = 0.98  # share of the sample queries' true neighbours that the visited lists must hold
-COLUMN_BLOCK = 8
-ROWS_AT_ONCE = 1024  # at most, between two updates of the limit; at first as many as were read before
+COLUMN_BLOCK = 12
+ROWS_AT_ONCE = 1024  # at most, between two updates of the limit; at first four times as many as were read before
 CONFIDENCE = 2.0  # standard deviations that a candidate's partial distance may exceed the limit's share by
 CANDIDATES_PER_TASK = 8192
 QUERIES_PER_TASK = 2048
@@ -100,7 +100,7 @@ def scan(query: np.ndarray, columns: np.ndarray, wanted: int) -> tuple[np.ndarra
     first = len(best)
     while first < len(columns):
         limit = np.partition(best, wanted - 1)[wanted - 1]
-        left = np.arange(first, min(first + min(first, ROWS_AT_ONCE), len(columns)))
+        left = np.arange(first, min(first + min(4 * first, ROWS_AT_ONCE), len(columns)))
         first += len(left)
         distance = np.zeros(len(left), columns.dtype)
         for start in range(0, width, COLUMN_BLOCK):
