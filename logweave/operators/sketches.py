@@ -7,37 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.broadcast import broadcast_if_small
 
-
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    support: float,
-    floor_share: float | None = None,
-    sample_size: int = 200_000,
-    seed: int = 7,
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, support: float) -> DataFrame:
     """Keys carrying at least ``support`` of all rows, with their counts, without counting every key.
 
-    A Bernoulli sample of about ``sample_size`` rows proposes candidates: keys
-    whose sampled share reaches ``floor_share`` (default half the support).
-    With that many draws a key at the support level falls under half of it
-    with negligible probability. At most ``1 / floor_share`` keys can be
-    candidates, so the candidate list has a proven size bound and is broadcast
-    to count only those keys exactly. Output: key, est_count, share.
+    A frequent-items sketch over all rows proposes candidates. It tracks a hundred times as many keys as can
+    reach the support, so its error is a few hundredths of the support and each such key is among the
+    largest ``2 / support`` it reports. Only those are counted exactly. Null keys count as rows, not as
+    a key. Output: key, est_count, share.
     """
-    floor_share = support / 2 if floor_share is None else floor_share
-    total = df.count()
-    if total == 0:
-        return df.select(F.col(key), F.lit(0).cast("bigint").alias("est_count"), F.lit(0.0).alias("share")).limit(0)
-    fraction = min(1.0, sample_size / total)
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else df
-    sampled = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    drawn = sample.count()
-    candidates = sampled.where(F.col("_n") >= F.lit(floor_share * max(drawn, 1))).select(key)
-    candidates = broadcast_if_small(candidates, max_rows=int(1 / floor_share) + 1)
-    counted = df.join(candidates, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("est_count"))
+    most = int(2 / support) + 1
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(min(1_000_000, int(100 / support))))
+    total, top = df.agg(F.count(F.lit(1)), sketch).first()
+    candidates = df.sparkSession.createDataFrame([(r["item"],) for r in top or [] if r["item"] is not None], df.select(key).schema)
+    counted = df.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("est_count"))
     return counted.where(F.col("est_count") >= F.lit(support * total)).select(
         key, "est_count", (F.col("est_count") / F.lit(total)).alias("share")
     )

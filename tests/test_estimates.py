@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from fixtures import murmur2_model
+from logweave.operators.sketches import heavy_hitters
 from logweave.plans import cdc, flights, messages, payments, profiles, reference_sql, requests
 
 
@@ -182,3 +183,13 @@ def test_retry_replay_follows_its_rules(spark, data_dir):
     got = {(r.req_partition_id, r.req_log_offset, r.reply_partition_id, r.reply_log_offset, r.status, r.retries, r.payload)
            for r in requests.dlq_retry_replay(spark, root).collect()}
     assert got == expected
+
+
+def test_heavy_hitters_of_a_large_table_and_of_an_empty_one(spark):
+    """Exactly one percent is enough, one row less is not; most other keys occur once."""
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") < 3000, "just").when(F.col("id") < 5999, "below").when(F.col("id") < 100_000, "hot")
+        .when(F.col("id") < 110_000, None).otherwise(F.col("id").cast("string")).alias("k")
+    )
+    assert {r.k: r.est_count for r in heavy_hitters(rows, "k", 0.01).collect()} == {"just": 3000, "hot": 94_001}
+    assert heavy_hitters(rows.limit(0), "k", 0.01).count() == 0
