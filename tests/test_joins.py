@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fixtures import at
+from logweave.operators.broadcast import broadcast_if_small
 from logweave.plans.payments import enrich_transactions
 from logweave.plans.requests import join_outcomes
 
@@ -75,3 +76,10 @@ def test_enrichment_cases(spark):
     assert _enrich(spark, [("card", 0), ("tx", 1, 1), ("store", 2)]) == []
     # two payments on one card: the next card and store records serve the later one only
     assert _enrich(spark, [("tx", 1, 0), ("tx", 2, 1), ("card", 2), ("store", 3)]) == [(2, "Owner", "Store")]
+
+
+def test_only_small_sides_are_broadcast(spark):
+    side = spark.range(100).selectExpr("id", "repeat('x', 1000) AS wide")
+    hinted = lambda df: "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+    assert hinted(broadcast_if_small(side))
+    assert not hinted(broadcast_if_small(side, max_rows=99)) and not hinted(broadcast_if_small(side, max_bytes=50_000))
