@@ -7,6 +7,9 @@ task with all others of that anchor. There an enhanced suffix array is scanned
 with a stack: each interval of suffixes with a common prefix is a repeat with all
 its occurrences, and it is reported where the bytes before it differ, since
 otherwise a longer repeat covers it.
+
+An anchor that very many documents have would fill one task. Its strings are
+dealt one by one instead, and each task first drops those that it knows to be repeats.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.staging import written
-from logweave.llm.text_arrays import RangeHasher, slices, tidy
+from logweave.llm.text_arrays import RangeHasher, Texts, slices, tidy
 
 LENGTH = 50
 GRAM = 20
@@ -30,6 +33,12 @@ SLICE = 1 << 19  # bytes of text handled at once
 SUFFIXES = 1 << 17  # sorted at once, or all that begin with one string
 BYTES_PER_SHARD = 1 << 21  # text whose anchors meet in one task
 ANCHORS = 1 << 19  # gathered before they are sent, so that a shard gets few and full rows
+COMMON = 20_000  # documents from which an anchor's strings are dealt one by one
+MOST_COMMON = 1 << 28  # or the bytes of all texts by this number, so that the list of common anchors stays below 150 MB
+
+# Rows on the way to a shard: anchors that may be shared, ones known to be, and how many more documents have one.
+ASKED, KNOWN, COUNTED = 0, 1, 2
+LISTED = -1  # bucket of the anchors that are common
 
 
 class Anchors(NamedTuple):
@@ -117,16 +126,24 @@ def _several(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes, docs, shared
 
 
-def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
-    """``doc_id`` and ``anchors``, a blob of those of its anchors that other documents have too."""
+def shared_anchors(docs: DataFrame, length: int, shards: int, common: int) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id`` and ``anchors``, a blob of those of its anchors that other documents have too.
+
+    Also returns the anchors that ``common`` documents or more have, sorted.
+    """
 
     def sent(hashes: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
         hashes, owners, shared = _several(hashes, owners)
         # Known to be shared: one entry tells the other tasks, the rest need no answer and go to their documents' bucket.
         first = np.append(True, hashes[1:] != hashes[:-1])
+        times = np.diff(np.append(np.flatnonzero(first), len(hashes)))
+        often = times > 1  # the entry itself counts as one document
         for known, groups, use in (False, _shard(hashes, shards), first), (True, owners % shards, shared):
             rows = _packed_by(groups[use], hashes[use], owners[use])
-            yield pa.record_batch({"known": np.full(len(rows["shard"]), known), **rows})
+            yield pa.record_batch({"kind": np.full(len(rows["shard"]), KNOWN if known else ASKED), **rows})
+        if often.any():
+            rows = _packed_by(_shard(hashes[first], shards)[often], hashes[first][often], times[often] - 1)
+            yield pa.record_batch({"kind": np.full(len(rows["shard"]), COUNTED), **rows})
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -142,9 +159,16 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
             yield from sent(*map(np.concatenate, zip(*held)))
 
     def compare(shard: pa.Table) -> pa.Table:
-        hashes, owners, shared = _several(*_unpacked(shard.filter(pc.invert(shard["known"]))))
+        asked, known, counted = (shard.filter(pc.equal(shard["kind"], kind)) for kind in (ASKED, KNOWN, COUNTED))
+        entries, holders = _unpacked(asked)
+        more, times = _unpacked(counted)
+        every, of = np.unique(np.concatenate([entries, more]), return_inverse=True)
+        total = np.bincount(of, np.concatenate([np.ones(len(entries), np.int64), times]), len(every))
+        many = every[total >= common]
+        hashes, owners, shared = _several(entries, holders)
         found = pa.table(_packed_by(owners[shared] % shards, hashes[shared], owners[shared]))
-        return pa.concat_tables([found, shard.filter(shard["known"]).select(found.column_names)]).rename_columns(["bucket", "hashes", "docs"])
+        listed = pa.table(_packed_by(np.full(len(many), LISTED), many, np.zeros(len(many), np.int64)))
+        return pa.concat_tables([found, listed, known.select(found.column_names)]).rename_columns(["bucket", "hashes", "docs"])
 
     def by_document(bucket: pa.Table) -> pa.Table:
         hashes, owners = _unpacked(bucket)
@@ -152,9 +176,11 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
         ids, at = np.unique(owners[order], return_index=True)
         return pa.table({"doc_id": ids, "anchors": _blobs(hashes[order], np.append(at, len(order)))})
 
-    found = docs.select("doc_id", "text").mapInArrow(collect, "known boolean, shard long, hashes binary, docs binary")
+    found = docs.select("doc_id", "text").mapInArrow(collect, "kind long, shard long, hashes binary, docs binary")
     shared = written(found.groupBy("shard").applyInArrow(tidy(compare), "bucket long, hashes binary, docs binary"), "shared_anchors")
-    return shared.groupBy("bucket").applyInArrow(tidy(by_document), "doc_id long, anchors binary")
+    listed = [np.frombuffer(row["hashes"], "<u8") for row in shared.where(F.col("bucket") == LISTED).select("hashes").collect()]
+    many = np.sort(np.concatenate([np.zeros(0, np.uint64), *listed]))
+    return shared.where(F.col("bucket") != LISTED).groupBy("bucket").applyInArrow(tidy(by_document), "doc_id long, anchors binary"), many
 
 
 def maximal_repeats(data: np.ndarray, starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -257,11 +283,15 @@ def spans_in_shard(shard: pa.Table, length: int, shards: int) -> pa.Table:
     part = parts[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)] & 255
     spans.append(np.column_stack([np.repeat(owners[own], count), np.repeat(starts[own], count)[:, None] + part]))
     found = np.concatenate(spans)
-    docs, found = merged_by_document(found[:, 0], found[:, 1:])
+    return _spans_by_bucket(*merged_by_document(found[:, 0], found[:, 1:]), shards)
+
+
+def _spans_by_bucket(docs: np.ndarray, spans: np.ndarray, shards: int) -> pa.Table:
+    """One row for each bucket of documents, with their spans as blobs."""
     order = np.argsort(docs % shards, kind="stable")
     buckets, at = np.unique(docs[order] % shards, return_index=True)
     cuts = np.append(at, len(order))
-    return pa.table({"bucket": buckets, "docs": _blobs(docs[order], cuts), "spans": _blobs(found[order].astype("<u4"), cuts)})
+    return pa.table({"bucket": buckets, "docs": _blobs(docs[order], cuts), "spans": _blobs(spans[order].astype("<u4"), cuts)})
 
 
 def spans_by_document(bucket: pa.Table) -> pa.Table:
@@ -271,7 +301,35 @@ def spans_by_document(bucket: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "spans": _blobs(spans.astype("<u4"), np.append(at, len(docs)))})
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+class Strings(NamedTuple):
+    """Single strings: their hashes, documents, starts there, and bytes, one row each."""
+
+    hashes: np.ndarray
+    docs: np.ndarray
+    starts: np.ndarray
+    data: np.ndarray
+
+
+def single_strings(texts: Texts, found: Anchors, length: int) -> Strings:
+    """All strings that the anchors ``found`` stand for."""
+    count = found.last - found.first + 1
+    starts = np.arange(count.sum()) + np.repeat(found.first - np.cumsum(count) + count, count)
+    owner = np.repeat(found.owner, count)
+    data = np.lib.stride_tricks.sliding_window_view(texts.data, length)[starts]
+    ids = texts.rows.column("doc_id").to_numpy()
+    return Strings(RangeHasher(texts.data)(starts, starts + length), ids[owner], starts - texts.bounds[owner], data)
+
+
+def undecided(held: Strings) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings stand in the smallest document here that has them, and which are repeats whatever others hold."""
+    order = np.lexsort((held.docs, held.hashes))
+    hashes, docs = held.hashes[order], held.docs[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    later = docs > docs[new][np.cumsum(new) - 1]
+    return order[~later], order[later]
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, common: int = COMMON) -> DataFrame:
     """``doc_id`` and ``spans``: a blob of the (start, end) bytes that an earlier document has as well.
 
     ``docs`` goes through the plan with all its columns, so that a caller who joins
@@ -279,30 +337,63 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = total // BYTES_PER_SHARD + 1
-    shared = shared_anchors(docs, length, shards)
+    shared, many = shared_anchors(docs, length, shards, max(common, total // MOST_COMMON))
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
         packer = zstandard.ZstdCompressor(level=1)
+        order, present, cuts = _by_shard(hashes, shards)
+        return pa.record_batch({
+            "shard": present, "hashes": _blobs(hashes[order], cuts), "docs": _blobs(ids[order], cuts),
+            "starts": _blobs(starts[order].astype("<u4"), cuts), "sizes": _blobs(sizes[order].astype("<u1"), cuts),
+            "texts": pa.array([packer.compress(b"".join(texts[k] for k in order[a:b])) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+            "spans": pa.nulls(len(present), pa.binary()),
+        })
+
+    def one_by_one(held: list[Strings]) -> Iterator[pa.RecordBatch]:
+        strings = Strings(*map(np.concatenate, zip(*held)))
+        open_, repeats = undecided(strings)
+        hashes, ids, starts, data = (x[open_] for x in strings)
+        yield dealt(hashes, ids, starts, np.full(len(ids), length), [x.tobytes() for x in data])
+        if len(repeats):
+            starts = strings.starts[repeats]
+            rows = _spans_by_bucket(*merged_by_document(strings.docs[repeats], np.stack([starts, starts + length], 1)), shards)
+            none = pa.nulls(rows.num_rows, pa.binary())
+            yield pa.record_batch({
+                "shard": rows["bucket"].combine_chunks(), "hashes": none, "docs": rows["docs"].combine_chunks(), "starts": none, "sizes": none,
+                "texts": none, "spans": rows["spans"].combine_chunks(),
+            })
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         sharing = (batch.filter(pc.is_valid(batch.column("anchors"))) for batch in batches)
-        for rows, data, bounds in slices(sharing, size=SLICE):
+        for texts in slices(sharing, size=SLICE):
+            rows, data, bounds = texts
             found = anchors(data, bounds, length)
             known = [np.frombuffer(x, "<u8") for x in rows.column("anchors").to_pylist()]
             cuts = np.searchsorted(found.owner, np.arange(len(known) + 1))
             use = np.concatenate([np.isin(found.hashes[a:b], x) for x, a, b in zip(known, cuts[:-1], cuts[1:])])
-            hashes, first, last, owner = (x[use] for x in found)
-            sizes = last + length - first
-            order, present, cuts = _by_shard(hashes, shards)
-            raw = data.tobytes()
-            ids = rows.column("doc_id").to_numpy()
-            yield pa.record_batch({
-                "shard": present, "hashes": _blobs(hashes[order], cuts), "docs": _blobs(ids[owner][order], cuts),
-                "starts": _blobs((first - bounds[owner])[order].astype("<u4"), cuts), "sizes": _blobs(sizes[order].astype("<u1"), cuts),
-                "texts": pa.array([packer.compress(b"".join(raw[first[k]:first[k] + sizes[k]] for k in order[a:b])) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-            })
+            apart = use & np.isin(found.hashes, many)
+            if apart.any():
+                held.append(single_strings(texts, Anchors(*(x[apart] for x in found)), length))
+                count += len(held[-1].hashes)
+                if count >= ANCHORS:
+                    yield from one_by_one(held)
+                    held, count = [], 0
+            hashes, first, last, owner = (x[use & ~apart] for x in found)
+            raw, ends = data.tobytes(), last + length
+            yield dealt(hashes, rows.column("doc_id").to_numpy()[owner], first - bounds[owner], ends - first, [raw[a:b] for a, b in zip(first, ends)])
+        if count:
+            yield from one_by_one(held)
+
+    def compare(shard: pa.Table) -> pa.Table:
+        decided = pc.is_valid(shard["spans"])
+        known = shard.filter(decided).select(["shard", "docs", "spans"]).rename_columns(["bucket", "docs", "spans"])
+        rest = shard.filter(pc.invert(decided))
+        return pa.concat_tables([known, spans_in_shard(rest, length, shards)]) if rest.num_rows else known
 
-    kinds = "shard long, hashes binary, docs binary, starts binary, sizes binary, texts binary"
+    kinds = "shard long, hashes binary, docs binary, starts binary, sizes binary, texts binary, spans binary"
     found = docs.join(shared, "doc_id", "left").mapInArrow(surroundings, kinds).groupBy("shard").applyInArrow(
-        tidy(lambda shard: spans_in_shard(shard, length, shards)), "bucket long, docs binary, spans binary"
+        tidy(compare), "bucket long, docs binary, spans binary"
     )
     return found.groupBy("bucket").applyInArrow(tidy(spans_by_document), "doc_id long, spans binary")
 
@@ -325,16 +416,17 @@ def merged_by_document(docs: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray,
     return ids[spans[:, 0] // width], spans % width
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, common: int = COMMON) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts in a smaller ``doc_id``.
 
     Returns ``doc_id``, ``n_bytes`` before the cut, ``n_removed``, ``n_spans`` (the runs cut out), ``kept`` (the
     remaining bytes, joined) and ``rest``, a struct of the other columns of ``docs``. Null and empty texts have no bytes.
     A ``doc_id`` must be unique, or null: such rows have no place in the order, so they stay whole and cut nothing elsewhere.
+    Anchors in ``common`` documents or more are spread over many tasks, with the same result.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("none")]
     docs = docs.select("doc_id", "text", F.struct(*others).alias("rest"))
-    spans = repeated_spans(docs, length)
+    spans = repeated_spans(docs, length, common)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in slices(batches, size=SLICE):

@@ -128,7 +128,8 @@ def test_documents_without_id_stay_whole_and_cut_nothing(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, 0), (2, 200)]
 
 
-def test_repeats_equal_a_search_of_every_string(docs):
+@pytest.mark.parametrize("common", [repeats.COMMON, 3, 0], ids=["by-anchor", "mixed", "string-by-string"])
+def test_repeats_equal_a_search_of_every_string(docs, common):
     earlier, expected = {}, {}
     for k, text, *_ in odd_rows():
         raw = (text or "").encode()
@@ -138,10 +139,18 @@ def test_repeats_equal_a_search_of_every_string(docs):
                 gone[i:i + 50] = True
         runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
         expected[k] = (len(raw), int(gone.sum()), runs, sha256(bytes(np.frombuffer(raw, np.uint8)[~gone])).hexdigest())
-    found = repeats.without_repeats(docs).withColumn("digest", F.sha2("kept", 256)).collect()
+    found = repeats.without_repeats(docs, common=common).withColumn("digest", F.sha2("kept", 256)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.digest) for r in found} == expected
 
 
+def test_repeats_of_a_common_string_are_settled_before_the_shuffle():
+    hashes = np.repeat(np.array([7, 9], np.uint64), [5000, 1])
+    docs = np.append(np.arange(5000)[::-1], 3)
+    held = repeats.Strings(hashes, docs, np.zeros(5001, np.int64), np.zeros((5001, 50), np.uint8))
+    open_, repeated = repeats.undecided(held)
+    assert sorted(docs[open_]) == [0, 3] and len(repeated) == 4999
+
+
 def test_quality_rules_keep_prose_and_reject_repetition_and_noise(spark):
     pick = random.Random(1)
     words = ["".join(pick.choices("etaoinshrdlucmfwypvb", k=pick.randint(2, 9))) for _ in range(3000)]
