@@ -25,6 +25,7 @@ from logweave.sources.topics import distinct_positions, load_table, read_topic
 from logweave.sources.versions import complete_versions
 
 POS = ["partition_id", "log_offset"]
+ARRIVAL = ["ingest_ts", *POS]
 WINDOW_US = 5_000_000
 
 PAYMENT_SCHEMA = T.StructType(
@@ -299,6 +300,49 @@ def transaction_completeness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --------------------------------------------------------- pending payments
+
+REPAIRED_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("card_id", T.LongType()),
+        T.StructField("store_id", T.IntegerType()),
+        T.StructField("card_owner", T.StringType()),
+        T.StructField("store_name", T.StringType()),
+        T.StructField("topic", T.StringType()),
+    ]
+)
+
+
+def latest_name(records: DataFrame, key: str, name: str, out: str) -> DataFrame:
+    """Per ``key``, the last non-empty ``name`` in arrival order, as ``out``."""
+    return records.where(_nonempty(name)).groupBy(key).agg(F.max_by(name, F.struct(*ARRIVAL)).alias(out))
+
+
+def run_pending_repair(pays: DataFrame, card_recs: DataFrame, store_recs: DataFrame, finished: DataFrame, out_path: str,
+                       topic: str = "finance", pending_topic: str = "pending") -> None:
+    """Entry point: complete payments that are not in ``finished`` from all card and store records known by now.
+
+    Payments with both names go to ``topic``, the others to ``pending_topic`` with what is known,
+    so that no payment is lost. Each transaction id is written once, from its last record.
+    """
+    last = pays.groupBy("transaction_id").agg(F.max_by(F.struct("card_id", "store_id"), F.struct(*ARRIVAL)).alias("_p"))
+    open_ = last.join(finished.select("transaction_id"), "transaction_id", "left_anti").select("transaction_id", "_p.*")
+    owners = broadcast_if_small(latest_name(card_recs, "card_id", "owner", "card_owner"))
+    names = broadcast_if_small(latest_name(store_recs, "store_id", "name", "store_name"))
+    repaired = open_.join(owners, "card_id", "left").join(names, "store_id", "left")
+    whole = F.col("card_owner").isNotNull() & F.col("store_name").isNotNull()
+    routed = repaired.withColumn("topic", F.when(whole, F.lit(topic)).otherwise(F.lit(pending_topic)))
+    write_in_log_order(routed.select(*REPAIRED_SCHEMA.names), out_path, "topic", ["transaction_id"])
+
+
+def pending_payment_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that the windowed enrichment discarded, completed from later or earlier records where possible."""
+    out = run_dir(spark, "repaired_payments")
+    run_pending_repair(payments(spark, root), cards(spark, root), stores(spark, root), transaction_enrichment_job(spark, root), out)
+    return read_topics(spark, out, REPAIRED_SCHEMA).drop("topic")
+
+
 # ------------------------------------------------------------ deliveries
 
 
