@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import oracle
 from logweave.plans import cdc, flights, messages, payments, reference_sql, requests
 from logweave.sources.sinks import read_topics
-from logweave.streaming import stateful, topics
+from logweave.streaming import parked, stateful, topics
 from logweave.streaming.runner import close_input, control_stream, stream_settings, table_stream, topic_stream
 from logweave.streaming.seen import SeenOffsets
 
@@ -112,6 +112,21 @@ def test_delayed_feed_keeps_buffer_and_clock_across_restart(spark, tmp_path, roo
     assert _same(back, payments.delayed_transaction_feed_job(spark, root)) > 0
 
 
+@pytest.mark.parametrize("per_batch", [40, 1000])
+def test_parked_replay_does_not_depend_on_batches_or_restarts(spark, tmp_path, root, per_batch):
+    stream_settings(spark)
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = spark.read.parquet(f"{root}/store_updates.parquet").schema
+    stores = [tuple(r) for r in payments.stores(spark, root).orderBy("log_offset").limit(240).select(*schema.names).collect()]  # in log order
+    for k in range(0, len(stores), per_batch):
+        again = stores[max(0, k - 10):k]  # the last ones are delivered twice
+        spark.createDataFrame(again + stores[k:k + per_batch], schema).coalesce(1).write.mode("append").parquet(source)
+        parked.start_parked_replay(topic_stream(spark, source), out, ckpt)
+    whole = payments.parked_replay(spark.createDataFrame(stores, schema), ["partition_id"], "store_id", 3600.0).select(
+        "partition_id", "emit_ts", "store_id", F.col("_last.log_offset").alias("src_log_offset"), F.col("_last.name").alias("name"))
+    assert _same(parked.read_parked_replay(spark, out), whole) > 0
+
+
 def test_flight_manifest_keeps_lists_across_restart(spark, tmp_path, root):
     tables = {"passengers": f"{root}/passengers.parquet", "flights": f"{root}/flights.parquet"}
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
