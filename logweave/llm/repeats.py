@@ -33,7 +33,7 @@ SLICE = 1 << 19  # bytes of text handled at once
 SUFFIXES = 1 << 17  # sorted at once, or all that begin with one string
 BYTES_PER_SHARD = 1 << 21  # text whose anchors meet in one task
 ANCHORS = 1 << 19  # gathered before they are sent, so that a shard gets few and full rows
-COMMON = 20_000  # documents from which an anchor's strings are dealt one by one
+COMMON = 2000  # documents from which an anchor would fill much of a shard, so that its strings are dealt one by one
 MOST_COMMON = 1 << 28  # or the bytes of all texts by this number, so that the list of common anchors stays below 150 MB
 
 # Rows on the way to a shard: anchors that may be shared, ones known to be, and how many more documents have one.
