@@ -9,9 +9,12 @@ from logweave.llm.staging import written
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    """Links with the lowest neighbour of their ``u``, or ``u`` itself; sums per task first, so hubs are no burden."""
+    """Links with the lowest neighbour of their ``u``, or ``u`` itself; sums per task first, so hubs are no burden.
+
+    The tables are joined where they lie: broadcasts of every round would gather in the driver's memory.
+    """
     lowest = links.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-    return links.join(lowest, "u")
+    return links.join(lowest.hint("merge"), "u")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

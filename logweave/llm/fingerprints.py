@@ -98,7 +98,7 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     probes = probes.select("u", "quarter", F.col("segment").bitwiseXOR(F.col("flip")).alias("segment"), (F.col("flip") == 0).alias("same"))
     # Of two fingerprints with equal segments, one lookup is enough.
     wanted = (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= MAX_DISTANCE) & (~F.col("same") | (F.col("u") < F.col("v")))
-    return probes.join(table, ["quarter", "segment"]).where(wanted).select("u", "v")
+    return probes.join(table.hint("merge"), ["quarter", "segment"]).where(wanted).select("u", "v")
 
 
 def near_copies(docs: DataFrame, n: int = 5) -> DataFrame:
@@ -112,10 +112,11 @@ def near_copies(docs: DataFrame, n: int = 5) -> DataFrame:
     found = written(text_fingerprints(docs, n), "fingerprints")
     prints = written(found.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "distinct_fingerprints")
     component = connected_components(close_fingerprints(prints.select("bits")))
-    grouped = prints.join(component.withColumnRenamed("node", "bits"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    # Tables of fingerprints grow with the documents, so none of them is sent through the driver.
+    grouped = prints.join(component.withColumnRenamed("node", "bits").hint("merge"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("bits", "component_id")
-    return found.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    named = grouped.join(smallest.hint("merge"), "component").select("bits", "component_id")
+    return found.join(named.hint("merge"), "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,9 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from logweave.llm.components import _lowest
 from logweave.llm.fingerprints import close_fingerprints, near_copies
 
 
@@ -68,3 +70,10 @@ def test_empty_table_and_rows_without_an_id(spark):
     assert near_copies(spark.createDataFrame([], schema)).count() == 0
     rows = near_copies(spark.createDataFrame([(None, "a b c"), (4, "a b c"), (None, None)], schema)).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in rows) == [(-1, -1), (-1, 4), (4, 4)]
+
+
+def test_no_table_of_fingerprints_goes_through_the_driver(spark):
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate(made_up_texts()[:12])], "doc_id long, text string")
+    links = spark.createDataFrame([(1, 2), (2, 3)], "u long, v long")
+    for frame in (near_copies(docs), close_fingerprints(docs.select(F.col("doc_id").alias("bits"))), _lowest(links)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
