@@ -162,6 +162,14 @@ def test_request_reply_releases_dead_letters_after_restart_and_close(spark, tmp_
     assert _same(back, requests.request_reply_dlq_job(spark, root)) > 0
 
 
+def test_busy_request_key_meets_only_replies_of_its_time(spark, tmp_path, root):
+    stream_settings(spark)
+    query = stateful.start_request_reply(table_stream(spark, root, "requests"), table_stream(spark, root, "replies"), str(tmp_path / "out"),
+                                         str(tmp_path / "ckpt"), control=control_stream(spark, str(tmp_path / "control")))
+    joins = [line for line in query._jsq.explainInternal(False).splitlines() if "StreamingSymmetricHashJoin" in line]
+    assert joins and all("_bj_b" in line.split("]")[0] for line in joins)
+
+
 def test_enrichment_keeps_payment_maps_across_restart(spark, tmp_path, root):
     tables = {"card_transactions": f"{root}/card_transactions.parquet", "credit_cards": f"{root}/credit_cards.parquet",
               "store_updates": f"{root}/store_updates.parquet"}
