@@ -242,6 +242,8 @@ def test_seen_offsets_keep_late_records_and_drop_copies(spark, tmp_path):
         assert rows(seen.first_deliveries(frame, batch_id)) == expected
         assert rows(seen.first_deliveries(frame, batch_id)) == expected  # the same batch again, after a restart
         known |= set(batch)
+    again = batches[0] * 2 + [("d", 0, 1), ("d", 0, 1)]
+    assert rows(seen.unseen(spark.createDataFrame(again, "topic string, partition_id int, log_offset long"), 7)) == [("d", 0, 1)] * 2
     whole = [("c", 0, k) for k in range(1000)]
     seen.first_deliveries(spark.createDataFrame(whole, "topic string, partition_id int, log_offset long"), 9).count()
     assert spark.read.parquet(seen.path).where("topic = 'c' and size(ranges) = 1").count() == 1000 // 50
