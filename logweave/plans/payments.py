@@ -8,6 +8,7 @@ of payments, so every keyed step is split by time or offset buckets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -244,21 +245,27 @@ def enrich_transactions(pays: DataFrame, card_recs: DataFrame, store_recs: DataF
     """Complete enriched payments, plus the payment-card matches they were built from.
 
     Card and store records are first re-keyed to the payment their id pointed
-    to when they arrived (as-of lookups). A payment then pairs with its cards
-    within the window, and each pair with its stores within the window of the
-    pair's later time. Rows lacking an owner or store name are discarded, so
-    both joins are inner joins, on the transaction id.
+    to when they arrived (as-of lookups), then joined with it.
     """
     c = _card_side(assign_to_payment(card_recs, pays, "card_id", 1)).where(F.col("c_tx").isNotNull())
     s = _store_side(assign_to_payment(store_recs, pays, "store_id", 2)).where(F.col("s_tx").isNotNull())
-    p = _tx_side(pays)
+    return join_assigned(_tx_side(pays), c, s, window_us)
+
+
+def join_assigned(p: DataFrame, c: DataFrame, s: DataFrame, window_us: int = WINDOW_US, also: Sequence[str] = ()):
+    """Complete payments from card and store records that are assigned to them, plus the payment-card matches.
+
+    A payment pairs with its cards within the window, and each pair with its stores within the window of the
+    pair's later time. Rows lacking an owner or store name are discarded, so
+    both joins are inner joins, on the transaction id. ``also`` names further columns to keep.
+    """
     pc = band_join(p, c, ["transaction_id"], ["c_tx"], "p_ts", "c_ts", window_us, window_us, "inner")
     full = pc.where(F.col("c_owner").isNotNull() & (F.col("c_owner") != F.lit(""))).withColumn(
         "t1", F.greatest("p_ts", "c_ts")
     )
     full = band_join(full, s.where(_nonempty("s_name")), ["transaction_id"], ["s_tx"], "t1", "s_ts", window_us, window_us, "inner")
     complete = full.select(
-        *ENRICHED[:7], F.col("c_owner").alias("card_owner"), F.col("s_name").alias("store_name"), "p_ts"
+        *ENRICHED[:7], F.col("c_owner").alias("card_owner"), F.col("s_name").alias("store_name"), "p_ts", *also
     )
     return complete, pc
 

@@ -171,38 +171,3 @@ class PassengerLists(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class LatestPaymentLookup(StatefulProcessor):
-    """Per (kind, id): remember the latest payment's transaction id; assign it to arriving card or store records.
-
-    Rows are ordered by (ingest_ts, side, partition_id, log_offset) with
-    payments on side 0. The map never expires. Re-read deliveries are removed
-    upstream, so each key costs one state read and at most one write per batch.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", "tx LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _frame(rows)
-        if df.empty:
-            return
-        df = df.assign(_t=to_micros(df["ingest_ts"])).sort_values(["_t", "side", "partition_id", "log_offset"])
-        held = self.current.get()[0] if self.current.exists() else None
-        is_pay = (df["side"] == 0).to_numpy()
-        tx = df["tx"].to_numpy(dtype="int64")
-        # Position of the latest payment at or before each row (-1: none in
-        # this batch, so the one held in state applies).
-        last = np.maximum.accumulate(np.where(is_pay, np.arange(len(df)), -1))
-        assigned = np.where(last >= 0, tx[np.maximum(last, 0)], -1 if held is None else int(held))
-        keep = ~is_pay & ((last >= 0) | (held is not None))
-        if is_pay.any():
-            self.current.update((int(tx[is_pay][-1]),))
-        if keep.any():
-            out = df[keep].assign(kind=key[0], assigned_tx=assigned[keep])
-            out["side"] = out["side"].astype("int32")
-            yield out[["kind", "side", "partition_id", "log_offset", "event_ts", "label", "assigned_tx"]]
-
-    def close(self) -> None:
-        pass

@@ -13,6 +13,7 @@ import oracle
 from logweave.plans import cdc, flights, messages, payments, reference_sql, requests
 from logweave.sources.sinks import read_topics
 from logweave.streaming import parked, stateful, topics
+from logweave.streaming.batches import run_batches
 from logweave.streaming.runner import close_input, control_stream, stream_settings, table_stream, topic_stream
 from logweave.streaming.seen import SeenOffsets
 
@@ -258,3 +259,50 @@ def test_delayed_feed_loses_no_payment_that_is_read_late(spark, tmp_path):
         stateful.start_delayed_feed(topic_stream(spark, source), out, str(tmp_path / "ckpt"))
     released = [r.src_log_offset for r in spark.read.schema(stateful.FEED_OUTPUT).parquet(out).collect()]
     assert sorted(released) == [*range(60), 99]
+
+
+def _calls_python_by_key(query):
+    return "TransformWithState" in query._jsq.explainInternal(False)
+
+
+def test_lookups_use_payments_of_earlier_batches_without_python_by_card(spark, tmp_path):
+    stream_settings(spark)
+    day = dt.datetime(2026, 3, 2)
+    at = lambda m: day + dt.timedelta(minutes=m)
+    card = "partition_id int, log_offset long, card_id long, owner string, event_ts timestamp, ingest_ts timestamp"
+    store = "partition_id int, log_offset long, store_id int, name string, event_ts timestamp, ingest_ts timestamp"
+    batches = [  # payments (offset, card, store, minute), card records and store records (offset, id, minute)
+        ([(1, 7, 3, 5), (2, 7, 4, 6)], [(1, 7, 4), (2, 7, 5)], [(1, 3, 9)]),
+        ([(3, 7, 3, 8)], [(3, 7, 1), (4, 7, 9), (5, 8, 9)], [(2, 4, 0), (3, 3, 7)]),
+    ]
+    for pays, cards, stores in batches:
+        frames = {
+            "pays": spark.createDataFrame([(0, o, o, 100 + o, c, "u", 1, s, day, at(m)) for o, c, s, m in pays], payments.PAYMENT_SCHEMA),
+            "cards": spark.createDataFrame([(0, o, c, "n", day, at(m)) for o, c, m in cards], card),
+            "stores": spark.createDataFrame([(0, o, s, "n", day, at(m)) for o, s, m in stores], store),
+        }
+        for name, frame in frames.items():
+            frame.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        query = stateful.start_payment_lookups(*(topic_stream(spark, str(tmp_path / x)) for x in frames), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        assert not _calls_python_by_key(query)
+    got = {(r.kind, r.log_offset): r.assigned_tx for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {("card", 2): 101, ("card", 3): 102, ("card", 4): 103, ("store", 1): 101, ("store", 2): 102, ("store", 3): 101}
+
+
+def test_batch_repeated_after_a_failed_sink_is_written_once(spark, tmp_path):
+    stream_settings(spark)
+    source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    fails = [False, True]  # after the rows were written, before the micro-batch has ended
+
+    def sink(rows):
+        if fails.pop():
+            stateful.run_available(stateful._file_sink(rows, out), f"{ckpt}/sink")
+            raise RuntimeError("stopped")
+        return stateful._file_sink(rows, out)
+
+    spark.range(50).selectExpr("0 AS partition_id", "id AS log_offset").write.parquet(source)
+    start = lambda: run_batches(topic_stream(spark, source), ["partition_id"], lambda fresh, _: fresh, sink, ckpt)
+    with pytest.raises(Exception, match="stopped"):
+        start()
+    start()
+    assert sorted(r.log_offset for r in spark.read.parquet(out).collect()) == [*range(50)]
