@@ -124,50 +124,3 @@ class TickBuffer(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class PassengerLists(StatefulProcessor):
-    """Per flight: append arriving passengers to the flight's list; emit each arriving flight with the list.
-
-    Rows of a micro-batch are ordered by (ingest_ts, passengers first,
-    partition_id, log_offset). Re-read deliveries are removed upstream, so the
-    state is only the list; it is read once and appended once per batch.
-    """
-
-    PASSENGER = "passenger_id STRING, name STRING, sit_code STRING, flight_id STRING, flight_date_us LONG"
-    FIELDS = ["passenger_id", "name", "sit_code", "flight_id", "flight_date"]
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.passengers = handle.getListState("passengers", self.PASSENGER)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _frame(rows)
-        if df.empty:
-            return
-        df = df.assign(_t=to_micros(df["ingest_ts"])).sort_values(["_t", "side", "partition_id", "log_offset"])
-        current = [tuple(p) for p in self.passengers.get()] if self.passengers.exists() else []
-        is_pass = (df["side"] == 0).to_numpy()
-        new = df[is_pass]
-        added = list(zip(new["passenger_id"], new["name"], new["sit_code"], new["p_flight_id"],
-                         to_micros(new["p_flight_date"]).tolist())) if len(new) else []
-        # Passengers in the list when each row arrives: those held before the
-        # batch plus those of this batch that came earlier.
-        held = len(current) + is_pass.cumsum()
-        every = [
-            {"passenger_id": a, "name": b, "sit_code": c, "flight_id": d,
-             "flight_date": pd.Timestamp(e, unit="us", tz="UTC")}
-            for a, b, c, d, e in current + added
-        ]
-        out = []
-        for row, n in zip(df[~is_pass].itertuples(index=False), held[~is_pass]):
-            if n:
-                out.append((row.partition_id, row.log_offset, key[0], key[1], row.origin, row.destination,
-                            every[: int(n)], int(n)))
-        if added:
-            self.passengers.appendList([tuple(_py(x) for x in p) for p in added])
-        if out:
-            yield pd.DataFrame(out, columns=["partition_id", "log_offset", "flight_id", "flight_date", "origin",
-                                             "destination", "passenger_list", "n_passengers"])
-
-    def close(self) -> None:
-        pass

@@ -265,6 +265,21 @@ def _calls_python_by_key(query):
     return "TransformWithState" in query._jsq.explainInternal(False)
 
 
+def test_manifest_lists_follow_the_order_of_batches_without_python_by_flight(spark, tmp_path):
+    stream_settings(spark)
+    day, minute = dt.datetime(2026, 3, 2), dt.timedelta(minutes=1)
+    passenger = "partition_id int, log_offset long, ingest_ts timestamp, passenger_id string, name string, sit_code string, flight_id string, flight_date timestamp"
+    flight = "partition_id int, log_offset long, ingest_ts timestamp, flight_id string, flight_date timestamp, origin string, destination string"
+    for k, (came, flown) in enumerate([([("a", 5), ("b", 9)], 7), ([("c", 1)], 2), ([("d", 20)], 15)]):  # minutes of ingest time
+        people = [(0, 10 * k + i, day + m * minute, who, "n", None, "F", day) for i, (who, m) in enumerate(came)]
+        spark.createDataFrame(people * 2, passenger).coalesce(1).write.mode("append").parquet(str(tmp_path / "p"))
+        spark.createDataFrame([(0, k, day + flown * minute, "F", day, "x", "y")], flight).coalesce(1).write.mode("append").parquet(str(tmp_path / "f"))
+        query = stateful.start_flight_manifest(topic_stream(spark, str(tmp_path / "p")), topic_stream(spark, str(tmp_path / "f")), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        assert not _calls_python_by_key(query)
+    lists = {r.log_offset: "".join(x.passenger_id for x in r.passenger_list) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert lists == {0: "a", 1: "abc", 2: "abc"}
+
+
 def test_lookups_use_payments_of_earlier_batches_without_python_by_card(spark, tmp_path):
     stream_settings(spark)
     day = dt.datetime(2026, 3, 2)
