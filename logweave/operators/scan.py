cdc_field_history_job: move the source rows' payloads twice, not five times

Symptom: the audit trail wrote 381 MB and read 456 MB of shuffle data for a change log of 0.04 GB.
Evidence: payloads were shuffled to remove copies, again by minute of arrival, and three more times as per-minute summaries that were as large as the rows, since most source rows change once in a minute. They were also parsed anew in each of these steps.
Fix: the running scan takes the state before a record from its own minute; only a minute's first record looks further back, in a second window, without a summary and a join. Payloads are parsed before they are shuffled. Copies stay, since a copy follows its record and changes no field.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1647 -> 993 s, shuffle 4.12 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 554 -> 453 MB; at 6 GB of input CPU 9036 -> 5044 s, shuffle 24.94 -> 10.34 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.84 GB, longest task 84 -> 76 s, peak JVM execution memory of a task 638 -> 386 MB; with hot keys, at 1 GB of input CPU 1759 -> 1079 s, shuffle 3.99 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 520 -> 453 MB.

@@ -14,6 +14,9 @@ bucket):
 
 Step 1 shuffles the rows once; the summary is small, and the join back reuses
 the rows' partitioning, so only the summary moves again.
+
+Where most keys have about one row in a bucket, the summary is as large as the
+rows. ``previous_value`` finds the value of the row before without a summary.
 """
 
 from __future__ import annotations
@@ -39,16 +42,23 @@ def prefix_scan(
     how: str,
     out: str,
     inclusive: bool = True,
+    drop_null: bool = False,
 ) -> DataFrame:
     """Add column ``out``: the running ``how`` of ``value`` over rows of the same key up to this one.
 
     ``order`` must be a total order within a key and ``bucket`` must not
     decrease along it. ``inclusive=False`` covers strictly earlier rows only.
     ``how`` is ``max``, ``min``, ``sum`` or ``last`` (latest non-null value).
+    ``drop_null`` leaves out rows without a value; for the ``last`` of strictly
+    earlier rows this needs no summary and no join.
     """
     if how not in _HOW:
         raise ValueError(f"how must be one of {_HOW}")
     keys = list(keys)
+    if drop_null:
+        if how == "last" and not inclusive:
+            return previous_value(df, keys, order, bucket, value, out)
+        df = df.where(value.isNotNull())
     order_cols = [_as_col(c) for c in order]
     order_struct = F.struct(*order_cols)
     d = df.withColumn("_ps_b", bucket).withColumn("_ps_v", value)
@@ -100,6 +110,29 @@ def prefix_scan(
     return joined.withColumn(out, combined).drop(*drop)
 
 
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column, value: Column, out: str) -> DataFrame:
+    """Rows with a value, and as ``out`` the value before it in the same key, null for the first.
+
+    Inside a bucket the row before is at hand. Only a bucket's first row looks further back; it also carries the
+    bucket's last value for the next one. So the second window has one row per bucket of a key. All
+    other rows stay apart by bucket, and a busy key is no single task.
+    """
+    in_bucket = Window.partitionBy(*keys, "_ps_b").orderBy(*[_as_col(c) for c in order])
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = df.withColumn("_ps_b", bucket).select(
+        "*",
+        F.last(value, ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_ps_local"),
+        F.last(value, ignorenulls=True).over(whole).alias("_ps_last"),
+        F.count(value).over(whole).alias("_ps_n"),
+    ).where(value.isNotNull())
+    first = F.col("_ps_local").isNull()
+    d = d.withColumn("_ps_last", F.when(first & (F.col("_ps_n") > 1), F.col("_ps_last")))  # a single row's own value is the last
+    d = d.withColumn("_ps_first", first).withColumn("_ps_apart", F.when(~first, F.col("_ps_b"))).drop("_ps_n")
+    firsts = Window.partitionBy(*keys, "_ps_first", "_ps_apart").orderBy("_ps_b")
+    before = F.lag(F.coalesce(F.col("_ps_last"), value)).over(firsts)
+    return d.withColumn(out, F.coalesce("_ps_local", before)).drop("_ps_b", "_ps_local", "_ps_last", "_ps_first", "_ps_apart")
+
+
 def offset_bucket(offset: Column | str, chunk: int) -> Column:
     """Bucket of a log offset: consecutive chunks of ``chunk`` offsets."""
     return F.floor(_as_col(offset) / F.lit(chunk))

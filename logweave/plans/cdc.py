@@ -55,19 +55,20 @@ def _configs(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "filter_configs")
 
 
-def data_records(changes: DataFrame, pattern: str = CDC_TOPICS, columns: list[str] | None = None) -> DataFrame:
+def data_records(changes: DataFrame, pattern: str = CDC_TOPICS, columns: list[str] | None = None, copies: bool = False) -> DataFrame:
     """Records of topics whose whole name matches ``pattern``, each log position once.
 
     With ``columns`` (besides the position), only those are kept, and the
     copies are removed by a distinct over the projected row: re-read copies
     are equal in every column, and a hash distinct needs no sort. Without
     it, copies are removed by position, which lets later projections prune
-    the scan.
+    the scan. With ``copies`` they stay, for jobs to whose result they add nothing.
     """
     selected = changes.where(full_match(F.col("topic"), pattern))
     if columns is None:
-        return distinct_positions(selected, POSITION)
-    return selected.select(*POSITION, *[c for c in columns if c not in POSITION]).distinct()
+        return selected if copies else distinct_positions(selected, POSITION)
+    rows = selected.select(*POSITION, *[c for c in columns if c not in POSITION])
+    return rows if copies else rows.distinct()
 
 
 # ---------------------------------------------------------------- shard filter

@@ -7,7 +7,7 @@ tables, and into topics with another number of partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,20 +25,32 @@ from logweave.sources.topics import load_table
 ROW_KEY = ["topic", "record_key"]
 
 
-def field_changes(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """One row for each field that a record changes: its text before and after, null where absent.
+def row_fields(value: Column) -> Column:
+    """The fields that a payload leaves in its source row, as entries of name and text; null if it is no JSON object.
 
-    A record replaces all fields of its source row; deletes and tombstones leave none. Payloads that are no JSON
-    object change nothing. The state before a record is the last payload before it, found by a
-    running scan split by minutes of arrival, so a busy row is no single task.
+    Deletes and tombstones leave none.
     """
-    value, members = F.col("record_value"), F.col("_members")
-    rows = records.withColumn("_members", json_members(value)).where(value.isNull() | members.isNotNull())
+    members = json_members(value)
     gone = value.isNull() | F.coalesce(F.lower(members["__op"]) == "d", F.lit(False))
     fields = F.map_filter(members, lambda name, text: ~name.startswith("__") & text.isNotNull())
+    return F.map_entries(F.when(gone, F.create_map().cast("map<string,string>")).otherwise(fields))
+
+
+def field_changes(changes: DataFrame, pattern: str = CDC_TOPICS, bucket_seconds: int = 60) -> DataFrame:
+    """One row for each field that a keyed record changes: its text before and after, null where absent.
+
+    A record replaces all fields of its source row; payloads that are no JSON object change nothing. The
+    state before a record is the last payload before it, found by a
+    running scan split by minutes of arrival, so a busy row is no single task.
+
+    A copy of a record comes right after it and changes no field, so copies need not be removed first.
+    """
+    parsed = changes.select("*", row_fields(F.col("record_value")).alias("_new"))
+    rows = data_records(parsed, pattern, ["record_key", "ingest_ts", "event_ts", "_new"], copies=True).where(F.col("record_key").isNotNull())
+    order = [*ARRIVAL, "event_ts", "_new"]
+    rows = prefix_scan(rows, ROW_KEY, order, time_bucket("ingest_ts", bucket_seconds), F.col("_new"), "last", "_old", inclusive=False, drop_null=True)
+    rows = rows.select(*POSITION, "record_key", "event_ts", *[F.map_from_entries(c).alias(c) for c in ("_old", "_new")])
     none = F.create_map().cast("map<string,string>")
-    rows = rows.select(*POSITION, "record_key", "ingest_ts", "event_ts", F.when(gone, none).otherwise(fields).alias("_new"))
-    rows = prefix_scan(rows, ROW_KEY, ARRIVAL, time_bucket("ingest_ts", bucket_seconds), F.col("_new"), "last", "_old", inclusive=False)
     names = F.array_union(F.map_keys(F.coalesce("_old", none)), F.map_keys("_new"))
     change = lambda name: F.struct(name.alias("field"), F.col("_old")[name].alias("old_value"), F.col("_new")[name].alias("new_value"))
     changed = F.filter(F.transform(names, change), lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
@@ -51,7 +63,7 @@ def run_field_history(changes: DataFrame, quarantine_path: str, pattern: str = C
     records = data_records(changes, pattern, ["record_key", "record_value", "ingest_ts", "event_ts"]).where(F.col("record_key").isNotNull())
     unparsed = F.col("record_value").isNotNull() & json_members(F.col("record_value")).isNull()
     records.where(unparsed).select(*POSITION, "record_value").write.parquet(quarantine_path)
-    return field_changes(records)
+    return field_changes(changes, pattern)
 
 
 def cdc_field_history_job(spark: SparkSession, root: str) -> DataFrame:

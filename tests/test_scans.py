@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fixtures import at
 from logweave.operators.asof import asof_lookup
+from logweave.operators.scan import prefix_scan, time_bucket
 from logweave.operators.windows import global_clock_late
 
 
@@ -57,3 +58,18 @@ def test_global_clock_matches_brute_force_for_any_span(spark):
     for width in (1, 10, 3600):
         out = global_clock_late(df, "event_ts", 600, 0, bucket_seconds=width)
         assert {r.log_offset: r.is_late for r in out.collect()} == expected, width
+
+
+def test_value_before_matches_brute_force_for_any_span(spark):
+    rng = random.Random(3)
+    rows = [(None if k == 6 else k, i, None if i % 40 == 7 else at(ms), f"v{i}" if side else None) for k, ms, side, i in _random_log(rng, 300)]
+    df = spark.createDataFrame(rows, "k int, pos long, ts timestamp, v string")
+    expected, latest = {}, {}
+    for k, pos, ts, v in sorted(rows, key=lambda r: (r[2] is not None, r[2] or at(0), r[1])):  # rows without a time come first
+        if v is not None:
+            expected[pos] = latest.get(k)
+            latest[k] = v
+    for width in (1, 3600, 86400, 10**7):
+        out = prefix_scan(df, ["k"], ["ts", "pos"], time_bucket("ts", width), F.col("v"), "last", "old", inclusive=False, drop_null=True)
+        assert out.columns == [*df.columns, "old"]
+        assert {r.pos: r.old for r in out.collect()} == expected, width

@@ -41,6 +41,14 @@ def test_field_changes_keep_texts_as_written(spark):
     }
 
 
+def test_records_are_dealt_once_by_row_and_minute_and_once_for_the_state_before(spark):
+    rows = records(spark, ['{"a": 1}', "[1]", None, '{"a": 2}'])
+    plan = source_rows.field_changes(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("+- ArrowEvalPython") == 1 and "Join" not in plan
+    again = source_rows.field_changes(rows.union(rows).union(rows.withColumn("record_key", F.lit(None))))
+    assert sorted(again.collect()) == sorted(source_rows.field_changes(rows).collect())
+
+
 def test_members_are_read_from_single_json_objects_only():
     good = {"{}": {}, " { } ": {}, '{"a":1}\n': {"a": "1"}, '{"a" : {"b": [1.0]} , "c": "d"}': {"a": '{"b": [1.0]}', "c": "d"}, '{"a": 1e5}': {"a": "1e5"}}
     assert {text: json._members_as_written(text) for text in good} == good
