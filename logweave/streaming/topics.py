@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from logweave.functions.murmur import kafka_partition
 from logweave.functions.regex import full_match, route_topic
-from logweave.operators.cdc import ConfigFields, QUARANTINE
+from logweave.operators.cdc import DROP, QUARANTINE, ConfigFields
 from logweave.plans import cdc as cdc_plans
 from logweave.plans import messages as message_plans
 from logweave.session import run_dir
@@ -130,21 +130,23 @@ def start_cdc_shard_filter(spark: SparkSession, changes: DataFrame, config_path:
     Each micro-batch is judged against the config as it stood when each record
     arrived (the changelog is read whole and turned into validity ranges), and
     written to ``out_path/batch_id=<id>/sink=.../route=.../``; replaying a batch
-    after a restart overwrites its folder, so output is exactly once. Judged records are
-    kept until they are written, since dealing them out in log order takes two passes.
+    after a restart overwrites its folder, so output is exactly once.
+
+    The input is read once: judged records, with the positions of dropped ones, are kept until they are written.
+    They tell which positions are new, and dealing them out in log order takes two passes.
     """
     recs = changes.where(full_match(F.col("topic"), pattern))
     seen = SeenOffsets(f"{checkpoint}/seen_offsets")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         configs = spark.read.parquet(config_path)
-        emitted = cdc_plans.shard_filter(seen.unseen(batch, batch_id), configs, pattern, replacement, fields)
+        judged = cdc_plans.shard_filter(batch, configs, pattern, replacement, fields, dropped=True).persist()
+        emitted = seen.unseen(judged, batch_id).where(F.col("status") != F.lit(DROP))
         routed = emitted.withColumn(
             "sink", F.when(F.col("status") == F.lit(QUARANTINE), F.lit("quarantine")).otherwise(F.lit("topic"))
         ).withColumn("route", F.when(F.col("sink") == F.lit("topic"), F.col("out_topic")).otherwise(F.col("reason")))
-        routed = routed.drop("status").persist()
-        write_batch(routed, out_path, batch_id, ["sink", "route"], POS + ["emit_pos"])
-        routed.unpersist()
+        write_batch(routed.drop("status"), out_path, batch_id, ["sink", "route"], POS + ["emit_pos"])
+        judged.unpersist()
 
     return run_available(recs.writeStream.foreachBatch(process), checkpoint, trigger)
 

@@ -124,3 +124,16 @@ def test_plan_broadcasts_the_config_side(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     assert out.where(F.col("status") == "keep").count() == 1
+
+
+def test_each_record_is_judged_once(spark):
+    source = headers("online", "dbo", "TransactionMain")
+    values = [_value(LOW, "c"), "[5]", _value("5", "u"), None, _value(LOW, "d")]
+    rows = cdc_rows(spark, [("oltp.online.TransactionMain", "k", value, source, i, i) for i, value in enumerate(values)])
+    plan = shard_filter(rows, _configs(spark), PATTERN, RENAME)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line.split("(")[0] and "_payload" in line]
+    kept = shard_filter(rows, _configs(spark), PATTERN, RENAME).collect()
+    every = shard_filter(rows, _configs(spark), PATTERN, RENAME, dropped=True).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in every if r.status != "drop")
+    assert {r.log_offset for r in every} == {r.log_offset for r in rows.collect()}
+    assert all(r.record_key is None and r.record_value is None for r in every if r.status == "drop")

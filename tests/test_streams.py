@@ -149,6 +149,13 @@ def test_shard_filter_judges_by_config_at_arrival_across_restart(spark, tmp_path
     assert quarantined.count() == quarantined.select("topic", "partition_id", "log_offset").distinct().count()
 
 
+def test_shard_filter_reads_its_input_once(spark, tmp_path, root):
+    stream_settings(spark)
+    changes = table_stream(spark, root, "cdc_changes")
+    query = topics.start_cdc_shard_filter(spark, changes, f"{root}/filter_configs.parquet", str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == spark.read.parquet(f"{root}/cdc_changes.parquet").count()
+
+
 def test_request_reply_releases_dead_letters_after_restart_and_close(spark, tmp_path, root):
     tables = {"requests": f"{root}/requests.parquet", "replies": f"{root}/replies.parquet"}
     out, ckpt, control = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "control")
